@@ -108,3 +108,46 @@ def hilbert_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         "ht_dcperiod", "ht_dcphase", "ht_phasor_inphase", "ht_phasor_quadrature",
         "ht_sine_sine", "ht_sine_leadsine", "ht_trendmod",
     ])
+
+
+def _patterns(spark: SparkSession, data_dir: str, names: list[str] | None) -> DataFrame:
+    from barsmith.operators.patterns import candlestick_patterns
+
+    return candlestick_patterns(canonical_bars(spark, data_dir), names)
+
+
+def candle_marubozu_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _patterns(spark, data_dir, ["cdlmarubozu", "cdlclosingmarubozu", "cdlbelthold"])
+
+
+def candle_line_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _patterns(spark, data_dir, ["cdllongline", "cdlshortline", "cdlspinningtop", "cdlhighwave"])
+
+
+def candle_hammer_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _patterns(spark, data_dir, ["cdlhammer", "cdlhangingman", "cdlinvertedhammer", "cdlshootingstar"])
+
+
+def candle_doji_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _patterns(spark, data_dir, ["cdldoji", "cdldragonflydoji", "cdlgravestonedoji", "cdllongleggeddoji", "cdltakuru"])
+
+
+def candle_engulfing_outside(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _patterns(spark, data_dir, ["cdlengulfing", "cdl3outside"])
+
+
+def candle_star_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-bar reversals: stars, harami, piercing, dark cloud and three-bar reversals."""
+    return _patterns(spark, data_dir, [
+        "cdlmorningstar", "cdlmorningdojistar", "cdleveningstar", "cdleveningdojistar", "cdldojistar",
+        "cdlabandonedbaby", "cdltristar", "cdlharami", "cdlharamicross", "cdlpiercing", "cdldarkcloudcover",
+        "cdl3inside", "cdl3outside", "cdl3whitesoldiers", "cdl3blackrows",
+    ])
+
+
+def candle_hikkake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _patterns(spark, data_dir, ["cdlhikkake", "cdlhikkakemod"])
+
+
+def candlestick_patterns_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _patterns(spark, data_dir, None)
