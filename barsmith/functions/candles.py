@@ -31,13 +31,14 @@ def candle_frame(bars: DataFrame) -> DataFrame:
     """
     o, h, l, c = (F.col(x) for x in PRICE)
     first = bars.select(
-        "ticker", "ts", *PRICE,
+        "*",
         F.abs(c - o).alias("body"),
         (h - l).alias("range"),
         (h - F.greatest(o, c)).alias("upper"),
         (F.least(o, c) - l).alias("lower"),
-        row_index().alias("rn"),
-    ).withColumn("shadows", F.col("upper") + F.col("lower"))
+        (h - l - F.abs(c - o)).alias("shadows"),
+        row_index().alias("_rn"),
+    )
 
     def before(measure: str, n: int) -> Column:
         w = frame(-n, -1)
@@ -51,7 +52,7 @@ def candle_frame(bars: DataFrame) -> DataFrame:
         for k in range(1, DEPTH)
     ]
     current = [F.col(m).alias(f"{m}_0") for m in MEASURES + list(AVERAGES)]
-    return second.select("ticker", "ts", "rn", *current, *lagged)
+    return second.select(*bars.columns, "_rn", *current, *lagged)
 
 
 class Bar:

@@ -51,7 +51,7 @@ def base_bar_features(bars: DataFrame) -> DataFrame:
     )
     w30 = trailing(30)
     return first.select(
-        "ticker", "ts", "open", "high", "low", "close", "volume",
+        *bars.columns,
         "year", "month", "weekday", "date",
         *[f"growth_{k}h" for k in GROWTH_LAGS],
         "growth_future_1h", "sma10", "sma20",

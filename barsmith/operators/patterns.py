@@ -272,7 +272,7 @@ PATTERN_NAMES = [name for name, _, _ in pattern_columns()]
 
 
 def candlestick_patterns(bars: DataFrame, names: list[str] | None = None, penetration: float = 0.0) -> DataFrame:
-    """``ticker, ts`` and the requested pattern columns (all 61 by default)."""
+    """The input columns followed by the requested pattern columns (all 61 by default)."""
     chosen = [(n, warm, expr) for n, warm, expr in pattern_columns(penetration) if names is None or n in names]
     if names is not None:
         missing = set(names) - {n for n, _, _ in chosen}
@@ -282,6 +282,6 @@ def candlestick_patterns(bars: DataFrame, names: list[str] | None = None, penetr
         chosen.sort(key=lambda t: order[t[0]])
     frame = candle_frame(bars)
     return frame.select(
-        "ticker", "ts",
-        *[F.when(F.col("rn") >= warm, expr).otherwise(F.lit(0)).cast("int").alias(n) for n, warm, expr in chosen],
+        *bars.columns,
+        *[F.when(F.col("_rn") >= warm, expr).otherwise(F.lit(0)).cast("int").alias(n) for n, warm, expr in chosen],
     )

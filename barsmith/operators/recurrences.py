@@ -353,31 +353,42 @@ _KERNELS = {
 }
 
 
-def output_schema(key: str, families: list[str]) -> StructType:
-    fields = [StructField(key, StringType()), StructField("ts", TimestampType())]
-    for fam in families:
-        for name in FAMILIES[fam]:
-            fields.append(StructField(name, IntegerType() if name in INTEGER_COLUMNS else DoubleType()))
-    return StructType(fields)
+def output_fields(families: list[str]) -> list[StructField]:
+    return [
+        StructField(name, IntegerType() if name in INTEGER_COLUMNS else DoubleType())
+        for fam in families for name in FAMILIES[fam]
+    ]
 
 
-def recurrent_indicators(bars: DataFrame, families: list[str], key: str = "ticker") -> DataFrame:
-    """One pass computing the requested recurrence families per series."""
+ALL_FAMILIES = list(FAMILIES)
+
+
+def recurrent_indicators(bars: DataFrame, families: list[str], key: str = "ticker",
+                         passthrough: bool = False) -> DataFrame:
+    """One pass computing the requested recurrence families per series.
+
+    Returns ``key, ts`` and the family columns, or, with ``passthrough``,
+    every input column followed by them; the output stays hash-partitioned
+    by ``key``, so windows over the same series that follow need no new
+    shuffle.
+    """
     unknown = set(families) - set(FAMILIES)
     if unknown:
         raise ValueError(f"unknown indicator families: {sorted(unknown)}")
     needed = sorted({c for fam in families for c in INPUTS[fam]})
-    schema = output_schema(key, families)
+    source = bars if passthrough else bars.select(key, "ts", *needed)
+    schema = StructType(list(source.schema.fields) + output_fields(families))
     names = [f.name for f in schema.fields]
+    carried = list(source.columns)
 
     def compute(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="mergesort")
+        pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
         data = {c: pdf[c].astype("float64").tolist() for c in needed}
-        result = {key: pdf[key].to_numpy(), "ts": pdf["ts"].to_numpy()}
+        result = {c: pdf[c] for c in carried}
         for fam in families:
             for name, values in _KERNELS[fam](data).items():
                 arr = np.asarray(values, dtype="float64")
                 result[name] = pd.array(np.round(arr), dtype="Int32") if name in INTEGER_COLUMNS else arr
         return pd.DataFrame(result, columns=names)
 
-    return bars.select(key, "ts", *needed).groupBy(key).applyInPandas(compute, schema)
+    return source.groupBy(key).applyInPandas(compute, schema)

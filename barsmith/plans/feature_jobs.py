@@ -32,39 +32,39 @@ def sample_bars(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 0,
 
 
 def price_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.price_transforms(canonical_bars(spark, data_dir))
+    return I.price_transforms(canonical_bars(spark, data_dir)).select("ticker", "ts", "bop", "avgprice", "medprice", "typprice", "wclprice")
 
 
 def rate_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.rate_of_change(canonical_bars(spark, data_dir))
+    return I.rate_of_change(canonical_bars(spark, data_dir)).select("ticker", "ts", "mom", "roc", "rocp", "rocr", "rocr100")
 
 
 def sma_oscillators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.sma_oscillators(canonical_bars(spark, data_dir))
+    return I.sma_oscillators(canonical_bars(spark, data_dir)).select("ticker", "ts", "apo", "ppo", "macd_ext", "macdsignal_ext", "macdhist_ext")
 
 
 def stochastic_oscillators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.stochastic_oscillators(canonical_bars(spark, data_dir))
+    return I.stochastic_oscillators(canonical_bars(spark, data_dir)).select("ticker", "ts", "slowk", "slowd", "fastk", "fastd", "willr")
 
 
 def aroon_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.aroon(canonical_bars(spark, data_dir))
+    return I.aroon(canonical_bars(spark, data_dir)).select("ticker", "ts", "aroon_1", "aroon_2", "aroonosc")
 
 
 def commodity_channel_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.commodity_channel_index(canonical_bars(spark, data_dir))
+    return I.commodity_channel_index(canonical_bars(spark, data_dir)).select("ticker", "ts", "cci")
 
 
 def money_flow_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.money_flow_index(canonical_bars(spark, data_dir))
+    return I.money_flow_index(canonical_bars(spark, data_dir)).select("ticker", "ts", "mfi")
 
 
 def ultimate_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.ultimate_oscillator(canonical_bars(spark, data_dir))
+    return I.ultimate_oscillator(canonical_bars(spark, data_dir)).select("ticker", "ts", "ultosc")
 
 
 def accumulation_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.accumulation_volume(canonical_bars(spark, data_dir))
+    return I.accumulation_volume(canonical_bars(spark, data_dir)).select("ticker", "ts", "ad", "obv")
 
 
 def _recurrent(spark: SparkSession, data_dir: str, families: list[str], columns: list[str]) -> DataFrame:
@@ -113,7 +113,8 @@ def hilbert_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def _patterns(spark: SparkSession, data_dir: str, names: list[str] | None) -> DataFrame:
     from barsmith.operators.patterns import candlestick_patterns
 
-    return candlestick_patterns(canonical_bars(spark, data_dir), names)
+    frame = candlestick_patterns(canonical_bars(spark, data_dir), names)
+    return frame.select("ticker", "ts", *[c for c in frame.columns if c.startswith("cdl")])
 
 
 def candle_marubozu_lines(spark: SparkSession, data_dir: str) -> DataFrame:
