@@ -268,7 +268,23 @@ def pattern_columns(penetration: float = 0.0) -> list[tuple[str, int, Column]]:
     ]
 
 
-PATTERN_NAMES = [name for name, _, _ in pattern_columns()]
+# The 61 pattern columns in table order (three keep their historical spellings:
+# cdl3blackrows, cdladvancedblock, cdltakuru).
+PATTERN_NAMES = [
+    "cdl2crows", "cdl3blackrows", "cdl3inside", "cdl3linestrike", "cdl3outside",
+    "cdl3starsinsouth", "cdl3whitesoldiers", "cdlabandonedbaby", "cdladvancedblock", "cdlbelthold",
+    "cdlbreakaway", "cdlclosingmarubozu", "cdlconcealbabyswall", "cdlcounterattack",
+    "cdldarkcloudcover", "cdldoji", "cdldojistar", "cdldragonflydoji", "cdlengulfing",
+    "cdleveningdojistar", "cdleveningstar", "cdlgapsidesidewhite", "cdlgravestonedoji",
+    "cdlhammer", "cdlhangingman", "cdlharami", "cdlharamicross", "cdlhighwave", "cdlhikkake",
+    "cdlhikkakemod", "cdlhomingpigeon", "cdlidentical3crows", "cdlinneck", "cdlinvertedhammer",
+    "cdlkicking", "cdlkickingbylength", "cdlladderbottom", "cdllongleggeddoji", "cdllongline",
+    "cdlmarubozu", "cdlmatchinglow", "cdlmathold", "cdlmorningdojistar", "cdlmorningstar",
+    "cdlonneck", "cdlpiercing", "cdlrickshawman", "cdlrisefall3methods", "cdlseparatinglines",
+    "cdlshootingstar", "cdlshortline", "cdlspinningtop", "cdlstalledpattern", "cdlsticksandwich",
+    "cdltakuru", "cdltasukigap", "cdlthrusting", "cdltristar", "cdlunique3river",
+    "cdlupsidegap2crows", "cdlxsidegap3methods",
+]
 
 
 def candlestick_patterns(bars: DataFrame, names: list[str] | None = None, penetration: float = 0.0) -> DataFrame:
