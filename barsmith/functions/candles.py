@@ -12,6 +12,8 @@ shadow under half the mean of both shadows, near 0.2, far 0.6 and equal
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,107 +58,110 @@ def candle_frame(bars: DataFrame) -> DataFrame:
 
 
 class Bar:
-    """Column builders for bar k of the candle frame."""
+    """Column builders for bar k of the candle frame, each built once per instance."""
 
     def __init__(self, k: int):
         self.k = k
 
     def _c(self, name: str) -> Column:
-        return F.col(f"{name}_{self.k}")
+        cache = self.__dict__.setdefault("_cols", {})
+        if name not in cache:
+            cache[name] = F.col(f"{name}_{self.k}")
+        return cache[name]
 
-    @property
+    @cached_property
     def o(self) -> Column:
         return self._c("open")
 
-    @property
+    @cached_property
     def h(self) -> Column:
         return self._c("high")
 
-    @property
+    @cached_property
     def l(self) -> Column:
         return self._c("low")
 
-    @property
+    @cached_property
     def c(self) -> Column:
         return self._c("close")
 
-    @property
+    @cached_property
     def body(self) -> Column:
         return self._c("body")
 
-    @property
+    @cached_property
     def range(self) -> Column:
         return self._c("range")
 
-    @property
+    @cached_property
     def upper(self) -> Column:
         return self._c("upper")
 
-    @property
+    @cached_property
     def lower(self) -> Column:
         return self._c("lower")
 
-    @property
+    @cached_property
     def top(self) -> Column:
         return F.greatest(self.o, self.c)
 
-    @property
+    @cached_property
     def bot(self) -> Column:
         return F.least(self.o, self.c)
 
-    @property
+    @cached_property
     def white(self) -> Column:
         return self.c >= self.o
 
-    @property
+    @cached_property
     def black(self) -> Column:
         return self.c < self.o
 
-    @property
+    @cached_property
     def color(self) -> Column:
         return F.when(self.c >= self.o, F.lit(1)).otherwise(F.lit(-1))
 
-    @property
+    @cached_property
     def mean_body(self) -> Column:
         return self._c("avg_body")
 
-    @property
+    @cached_property
     def long(self) -> Column:
         return self.body > self._c("avg_body")
 
-    @property
+    @cached_property
     def short(self) -> Column:
         return self.body < self._c("avg_body")
 
-    @property
+    @cached_property
     def short_eq(self) -> Column:
         return self.body <= self._c("avg_body")
 
-    @property
+    @cached_property
     def doji(self) -> Column:
         return self.body <= 0.1 * self._c("avg_range")
 
-    @property
+    @cached_property
     def very_short(self) -> Column:
         return 0.1 * self._c("avg_range")
 
-    @property
+    @cached_property
     def short_shadow(self) -> Column:
         return self._c("avg_shadows") / 2
 
-    @property
+    @cached_property
     def near(self) -> Column:
         return 0.2 * self._c("avg_range5")
 
-    @property
+    @cached_property
     def far(self) -> Column:
         return 0.6 * self._c("avg_range5")
 
-    @property
+    @cached_property
     def equal(self) -> Column:
         return 0.05 * self._c("avg_range5")
 
-    @property
+    @cached_property
     def marubozu(self) -> Column:
         return self.long & (self.upper < self.very_short) & (self.lower < self.very_short)
 

@@ -73,19 +73,25 @@ def approx_quantiles(df: DataFrame, value: str, by: str, accuracy: int = 10_000)
     )
 
 
-def forward_extremes(bars: DataFrame, horizon: int = 30, include_current: bool = False) -> DataFrame:
-    """Highest high and lowest low of the next ``horizon`` rows, next low, and ratios to close."""
+def forward_extremes(bars: DataFrame, horizon: int = 30, include_current: bool = False,
+                     keep: bool = False) -> DataFrame:
+    """Highest high and lowest low of the next ``horizon`` rows, next low, and ratios to close.
+
+    With ``keep`` the input columns are carried along, so the windows can
+    share the partitioning of other per-ticker windows on the same frame.
+    """
     start, end = (0, horizon - 1) if include_current else (1, horizon)
     w = frame(start, end)
     full = F.count("high").over(w) == horizon
+    carried = list(bars.columns) if keep else ["ticker", "ts"]
     first = bars.select(
-        "ticker", "ts", "close",
+        *dict.fromkeys(carried + ["close"]),
         F.when(full, F.max("high").over(w)).alias("max_high_next_30"),
         F.when(full, F.min("low").over(w)).alias("min_low_next_30"),
         F.lead("low", 1).over(series()).alias("next_low"),
     )
     return first.select(
-        "ticker", "ts", "max_high_next_30", "min_low_next_30", "next_low",
+        *carried, "max_high_next_30", "min_low_next_30", "next_low",
         ratio(F.col("max_high_next_30"), F.col("close")).alias("max_ratio"),
         ratio(F.col("min_low_next_30"), F.col("close")).alias("min_ratio"),
         ratio(F.col("next_low"), F.col("close")).alias("next_low_ratio"),

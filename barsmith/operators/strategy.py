@@ -22,18 +22,16 @@ TRANCHES = 5
 PARAM_COLUMNS = ["threshold", "top_k", "stop_loss", "take_profit", "lower_entry", "fees", "initial_capital"]
 
 
-def candidate_bars(features: DataFrame, extremes: DataFrame, scores: DataFrame) -> DataFrame:
+def candidate_bars(features: DataFrame, scores: DataFrame) -> DataFrame:
     """Test-period bars with a non-null score, their forward ratios and daily rank.
 
-    ``features`` carries ticker, ts, date, split and growth_future_1h;
-    ``extremes`` the forward ratios; ``scores`` the current scores.  The
-    rank orders each predictor's scores of a date descending, ties by
-    ticker then bar time.
+    ``features`` carries ticker, ts, date, split, close, growth_future_1h
+    and the forward ratios; ``scores`` the current scores.  The rank orders
+    each predictor's scores of a date descending, ties by ticker then bar
+    time.
     """
-    bars = (
-        features.filter(F.col("split") == "test")
-        .select("ticker", "ts", "date", "close", "growth_future_1h")
-        .join(extremes.select("ticker", "ts", "max_ratio", "min_ratio", "next_low_ratio"), ["ticker", "ts"])
+    bars = features.filter(F.col("split") == "test").select(
+        "ticker", "ts", "date", "close", "growth_future_1h", "max_ratio", "min_ratio", "next_low_ratio"
     )
     scored = scores.filter(F.col("score").isNotNull()).join(bars, ["ticker", "ts"])
     rank = F.row_number().over(Window.partitionBy("predictor", "date").orderBy(F.col("score").desc(), "ticker", "ts"))

@@ -11,7 +11,7 @@ from barsmith.operators import reports as R
 from barsmith.operators import splits as S
 from barsmith.operators import strategy as X
 from barsmith.operators.bars import base_bar_features
-from barsmith.plans.inputs import canonical_bars, current_scores, tables
+from barsmith.plans.inputs import current_scores, tables, written_canonical_bars
 from barsmith.session import work_dir
 from barsmith.sources.sinks import write_table
 
@@ -19,14 +19,14 @@ from barsmith.sources.sinks import write_table
 class Evaluation:
     """The lazily built frames of one evaluation run over all parameter sets."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int = 7):
-        bars = canonical_bars(spark, data_dir)
-        features = S.with_split(base_bar_features(bars), S.SplitBounds(bars))
-        extremes = R.forward_extremes(bars)
+    def __init__(self, spark: SparkSession, data_dir: str, seed: int = 7, root: str | None = None):
+        root = root or work_dir(spark, "evaluation")
+        bars = written_canonical_bars(spark, data_dir, os.path.join(root, "bars"))
+        features = S.with_split(R.forward_extremes(base_bar_features(bars), keep=True), S.SplitBounds(bars))
         self.params = tables(spark, data_dir).strategy_params
         self.calendar = X.evaluation_calendar(features)
         self.test_days = S.test_period_days(features)
-        candidates = X.candidate_bars(features, extremes, current_scores(spark, data_dir))
+        candidates = X.candidate_bars(features, current_scores(spark, data_dir))
         self.picked = X.picks(candidates, self.params, self.calendar, seed)
         self.curve = X.capital_curve(self.params, self.calendar, X.daily_factors(self.picked))
         self.ledger = X.trade_ledger(self.picked, self.curve)
@@ -52,7 +52,7 @@ def strategy_backtest(spark: SparkSession, data_dir: str, out_dir: str | None =
     summary reuse it instead of recomputing the compounding.
     """
     out_dir = out_dir or work_dir(spark, "backtest")
-    ev = Evaluation(spark, data_dir)
+    ev = Evaluation(spark, data_dir, root=out_dir)
     curve_path = os.path.join(out_dir, "capital")
     write_table(ev.curve, curve_path)
     curve = spark.read.parquet(curve_path)
