@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import ratio
+from barsmith.operators.quantiles import exact_quantiles as distributed_quantiles
 from barsmith.operators.windows import frame, series
 
 DESCRIBED = ["growth_1h", "growth_future_1h", "sma10", "high_minus_low_relative", "volatility"]
@@ -17,19 +18,22 @@ def describe_columns(df: DataFrame, columns: list[str] = DESCRIBED) -> DataFrame
     """count, mean, sample std, min, exact quartiles and max per column.
 
     The columns are unpivoted into (column_name, value) so one aggregation
-    (grouped by column name) covers them all in a single scan.
+    (grouped by column name) covers them all; quartiles are exact and
+    computed without gathering a column's values in one task.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
     ])).alias("kv")).select("kv.*").filter(F.col("value").isNotNull())
-    stats = long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("value").alias("max"),
     )
+    quartiles = distributed_quantiles(long, "value", ["column_name"], {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    stats = moments.join(quartiles.drop("n"), "column_name", "left").withColumn(
+        "_q", F.array("p25", "p50", "p75"))
     names = F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
     all_names = df.sparkSession.range(1).select(names)
     return all_names.join(stats, "column_name", "left").select(
@@ -43,15 +47,11 @@ def describe_columns(df: DataFrame, columns: list[str] = DESCRIBED) -> DataFrame
 
 def exact_quantiles(df: DataFrame, value: str, by: str, overall_label: str = "ALL",
                     quantiles: dict[str, float] | None = None) -> DataFrame:
-    """Exact linear-interpolated quantiles per group and over all rows."""
+    """Exact linear-interpolated quantiles per group and over all rows (distributed)."""
     quantiles = quantiles or {"q10": 0.10, "q95": 0.95}
-    names = list(quantiles)
-    probs = F.array(*[F.lit(quantiles[q]) for q in names])
-    aggs = [F.count(value).alias("n"), F.percentile(value, probs).alias("_q")]
-    rows = df.filter(F.col(value).isNotNull())
-    per_group = rows.groupBy(by).agg(*aggs)
-    overall = rows.agg(*aggs).select(F.lit(overall_label).alias(by), "n", "_q").filter(F.col("n") > 0)
-    return per_group.unionByName(overall).select(by, "n", *[F.col("_q")[i].alias(q) for i, q in enumerate(names)])
+    per_group = distributed_quantiles(df, value, [by], quantiles)
+    overall = distributed_quantiles(df.withColumn("_all", F.lit(overall_label)), value, ["_all"], quantiles)
+    return per_group.unionByName(overall.withColumnRenamed("_all", by))
 
 
 APPROX_QUANTILES = {"q01": 0.01, "q10": 0.10, "q50": 0.50, "q90": 0.90, "q95": 0.95, "q99": 0.99}
