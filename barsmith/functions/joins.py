@@ -1,0 +1,24 @@
+"""Size-checked broadcast for dimension-like join sides."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Broadcast a side only while it has at most this many rows; beyond it the
+# join falls back to a shuffle join (adaptive execution may still convert
+# it at run time from measured sizes).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only after checking its row count.
+
+    The side is persisted first so the count and the join share one
+    computation; the count stops after ``max_rows + 1`` rows.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    return kept

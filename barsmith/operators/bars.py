@@ -107,13 +107,13 @@ def trading_calendar(bars: DataFrame) -> DataFrame:
 def latest_universe(bars: DataFrame) -> DataFrame:
     """Tickers with bars on the latest UTC date of the data.
 
-    The latest date is a one-row aggregate joined back as a broadcast
-    (a single row: its size is bounded by construction).
+    The latest date is a scalar subquery, evaluated once and inlined as a
+    constant filter, so the bars are read twice but never joined.
     """
     dated = bars.select("ticker", "ts", F.to_date("ts").alias("date"))
-    latest = dated.agg(F.max("date").alias("date"))
+    latest = dated.agg(F.max("date")).scalar()
     return (
-        dated.join(F.broadcast(latest), "date")
+        dated.filter(F.col("date") == latest)
         .groupBy("ticker")
         .agg(F.count(F.lit(1)).alias("bars"), F.max("ts").alias("last_ts"))
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import flag
+from barsmith.functions.joins import broadcast_if_small
 
 TRANCHES = 5
 PARAM_COLUMNS = ["threshold", "top_k", "stop_loss", "take_profit", "lower_entry", "fees", "initial_capital"]
@@ -72,7 +73,7 @@ def outcome_multiplier(seed: int = 7) -> Column:
 def picks(candidates: DataFrame, params: DataFrame, calendar: DataFrame, seed: int = 7) -> DataFrame:
     """Selected, weighted and flagged trades of every parameter set (cash not yet assigned).
 
-    Parameter sets are few and bounded (a fixed sweep), so they are
+    Parameter sets are few (a sweep), so after a row-count check they are
     broadcast; the join on predictor attaches each set to its predictor's
     candidates and the rank/threshold test is evaluated inside that join.
     The last five dates of the calendar take no trades.
@@ -82,7 +83,7 @@ def picks(candidates: DataFrame, params: DataFrame, calendar: DataFrame, seed: i
     chosen = (
         candidates.join(calendar, "date")
         .filter(F.col("day_index") < n_days - TRANCHES)
-        .join(F.broadcast(p), "predictor")
+        .join(broadcast_if_small(p), "predictor")
         .filter((F.col("score") >= F.col("p_threshold")) & (F.col("p_top_k").isNull() | (F.col("rank") <= F.col("p_top_k"))))
     )
     day = Window.partitionBy("param_id", "date")
