@@ -8,10 +8,15 @@ from barsmith.operators import bars as B
 from barsmith.operators import indicators as I
 from barsmith.operators.recurrences import recurrent_indicators
 from barsmith.plans.inputs import canonical_bars
+from barsmith.session import work_dir
+from barsmith.sources.sinks import write_table
 
 
-def base_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.base_bar_features(canonical_bars(spark, data_dir))
+def base_bar_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the base feature table and return it (read back)."""
+    out_dir = out_dir or work_dir(spark, "base_features")
+    write_table(B.base_bar_features(canonical_bars(spark, data_dir)), out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def daily_first_bar(spark: SparkSession, data_dir: str) -> DataFrame:
