@@ -52,12 +52,17 @@ def bar_invalid_reason() -> F.Column:
     )
 
 
-def latest_delivery(df: DataFrame, key: list[str]) -> DataFrame:
+def latest_delivery(df: DataFrame, key: list[str], cluster_by: list[str] | None = None) -> DataFrame:
     """Per key keep the row with the latest ``fetched_at``, ties to the larger batch.
 
     Rows sharing key, ``fetched_at`` and ``batch_id`` are copies of one
-    delivery, so which of them survives does not matter.
+    delivery, so which of them survives does not matter.  With
+    ``cluster_by`` (a prefix of the key, such as the ticker) the deliveries
+    are hash-partitioned on it first: the reduction still runs per key, and
+    every per-series window downstream reuses that one shuffle.
     """
+    if cluster_by:
+        df = df.repartition(*cluster_by)
     w = Window.partitionBy(*key).orderBy(F.col("fetched_at").desc(), F.col("batch_id").desc())
     return df.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
@@ -69,9 +74,13 @@ def _clean_prices(df: DataFrame) -> DataFrame:
     )
 
 
-def land_bars(raw: DataFrame, key: list[str]) -> DataFrame:
-    """Winning delivery per key with its validity verdict in ``reason``."""
-    kept = latest_delivery(_clean_prices(raw), key)
+def land_bars(raw: DataFrame, key: list[str], cluster_by: list[str] | None = None) -> DataFrame:
+    """Winning delivery per key with its validity verdict in ``reason``.
+
+    A series' deliveries are bounded by its hours times the re-deliveries
+    per hour, so clustering by series keeps every task bounded.
+    """
+    kept = latest_delivery(_clean_prices(raw), key, cluster_by)
     return kept.withColumn("reason", bar_invalid_reason())
 
 
@@ -82,7 +91,7 @@ def pair_bar_landing(fx_bars: DataFrame, fetch_runs: DataFrame, instruments: Dat
         .join(listed_tickers(instruments), "ticker", "left_semi")
         .select("batch_id", "ticker", "ts", *BAR_COLUMNS, "fetched_at")
     )
-    return land_bars(raw, ["ticker", "ts"])
+    return land_bars(raw, ["ticker", "ts"], cluster_by=["ticker"])
 
 
 def canonical_bars(fx_bars: DataFrame, fetch_runs: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -101,7 +110,7 @@ def index_bar_landing(index_bars: DataFrame, fetch_runs: DataFrame) -> DataFrame
         index_bars.join(ok_batches(fetch_runs), "batch_id", "left_semi")
         .select("batch_id", "symbol", "ts", *BAR_COLUMNS, "fetched_at")
     )
-    return land_bars(raw, ["symbol", "ts"])
+    return land_bars(raw, ["symbol", "ts"], cluster_by=["symbol"])
 
 
 def canonical_index_bars(index_bars: DataFrame, fetch_runs: DataFrame) -> DataFrame:
@@ -115,9 +124,10 @@ def latest_version(df: DataFrame, key: list[str], version: str, what: str) -> Da
 
     Two different rows sharing the latest version make the job fail with the
     offending key in the message.  The check is lazy (``raise_error`` inside
-    the plan), so it costs no extra pass over the data.
+    the plan), so it costs no extra pass over the data.  Rows are clustered
+    by key once; the copy removal and the per-key window both reuse it.
     """
-    distinct = df.dropDuplicates()
+    distinct = df.repartition(*key).dropDuplicates()
     w = Window.partitionBy(*key)
     latest = distinct.withColumn("_latest", F.max(version).over(w)).filter(F.col(version) == F.col("_latest"))
     counted = latest.withColumn("_n", F.count(F.lit(1)).over(w))
