@@ -49,16 +49,23 @@ def prefixed_params(params: DataFrame) -> DataFrame:
     return params.select("param_id", "predictor", *[F.col(c).alias(f"p_{c}") for c in PARAM_COLUMNS])
 
 
-def outcome_multiplier(seed: int = 7) -> Column:
-    """Proceeds per unit staked; both barriers hit settles by a seeded coin.
+def outcome_multiplier(seed: int = 7, both: str = "coin") -> Column:
+    """Proceeds per unit staked.
 
     Unfilled orders return the stake; otherwise take-profit pays
     ``tp + 1 - le``, stop-loss ``sl + 1 - le``, and an order that hit
-    neither pays ``g + 1 - le`` (the stake if g is unknown).
+    neither pays ``g + 1 - le`` (the stake if g is unknown).  An order that
+    hit both barriers settles by ``both``: a coin seeded by the bar key
+    (``"coin"``, reproducible), ``"stop_first"`` or ``"take_first"``.
     """
     filled, stop, take = F.col("lower_entry") == 1, F.col("stop_loss") == 1, F.col("take_profit") == 1
     le, sl, tp = F.col("p_lower_entry"), F.col("p_stop_loss"), F.col("p_take_profit")
-    take_first = (F.abs(F.xxhash64(F.lit(seed), F.col("ticker"), F.col("ts"))) % 2) == 0
+    if both == "coin":
+        take_first = (F.abs(F.xxhash64(F.lit(seed), F.col("ticker"), F.col("ts"))) % 2) == 0
+    elif both in ("stop_first", "take_first"):
+        take_first = F.lit(both == "take_first")
+    else:
+        raise ValueError(f"unknown rule for trades hitting both barriers: {both}")
     take_pay, stop_pay = tp + 1 - le, sl + 1 - le
     return (
         F.when(~filled, F.lit(1.0))
@@ -70,9 +77,13 @@ def outcome_multiplier(seed: int = 7) -> Column:
     )
 
 
-def picks(candidates: DataFrame, params: DataFrame, calendar: DataFrame, seed: int = 7) -> DataFrame:
+def picks(candidates: DataFrame, params: DataFrame, calendar: DataFrame, seed: int = 7,
+          side: str = "above", both: str = "coin") -> DataFrame:
     """Selected, weighted and flagged trades of every parameter set (cash not yet assigned).
 
+    ``side="above"`` buys scores at or above the threshold (the intent);
+    ``side="below"`` reproduces selecting scores at or below it.
+
     Parameter sets are few (a sweep), so after a row-count check they are
     broadcast; the join on predictor attaches each set to its predictor's
     candidates and the rank/threshold test is evaluated inside that join.
@@ -80,11 +91,14 @@ def picks(candidates: DataFrame, params: DataFrame, calendar: DataFrame, seed: i
     """
     n_days = calendar.agg(F.count(F.lit(1))).scalar()
     p = prefixed_params(params)
+    if side not in ("above", "below"):
+        raise ValueError(f"unknown side: {side}")
+    passes = (F.col("score") >= F.col("p_threshold")) if side == "above" else (F.col("score") <= F.col("p_threshold"))
     chosen = (
         candidates.join(calendar, "date")
         .filter(F.col("day_index") < n_days - TRANCHES)
         .join(broadcast_if_small(p), "predictor")
-        .filter((F.col("score") >= F.col("p_threshold")) & (F.col("p_top_k").isNull() | (F.col("rank") <= F.col("p_top_k"))))
+        .filter(passes & (F.col("p_top_k").isNull() | (F.col("rank") <= F.col("p_top_k"))))
     )
     day = Window.partitionBy("param_id", "date")
     weight = F.col("score") - F.col("p_threshold") + 0.01
@@ -96,7 +110,7 @@ def picks(candidates: DataFrame, params: DataFrame, calendar: DataFrame, seed: i
         flag(F.col("min_ratio") <= F.col("p_stop_loss")).alias("stop_loss"),
         flag(F.col("max_ratio") >= F.col("p_take_profit")).alias("take_profit"),
     )
-    return flagged.withColumn("_mult", outcome_multiplier(seed))
+    return flagged.withColumn("_mult", outcome_multiplier(seed, both))
 
 
 def daily_factors(picked: DataFrame) -> DataFrame:
@@ -150,8 +164,13 @@ def trade_ledger(picked: DataFrame, curve: DataFrame) -> DataFrame:
     )
 
 
-def strategy_summary(params: DataFrame, ledger: DataFrame, curve: DataFrame, test_days: Column) -> DataFrame:
-    """Bids, fills, barrier outcomes, final capital and annualised growth per parameter set."""
+def strategy_summary(params: DataFrame, ledger: DataFrame, curve: DataFrame, test_days: Column,
+                     years: float | None = None) -> DataFrame:
+    """Bids, fills, barrier outcomes, final capital and annualised growth per parameter set.
+
+    Growth is annualised over the test period's elapsed days, or over a
+    fixed number of ``years`` when given.
+    """
     filled = F.col("lower_entry") == 1
     stop = filled & (F.col("stop_loss") == 1)
     take = filled & (F.col("take_profit") == 1)
@@ -179,7 +198,7 @@ def strategy_summary(params: DataFrame, ledger: DataFrame, curve: DataFrame, tes
     # A tranche that never received a date keeps its initial share.
     idle = (TRANCHES - F.coalesce(F.col("_tranches"), F.lit(0))) * F.col("initial_capital") / TRANCHES
     joined = joined.withColumn("final_capital", F.coalesce(F.col("_placed"), F.lit(0.0)) + idle)
-    years = F.try_divide(F.lit(365.25), test_days.cast("double"))
+    exponent = F.lit(1.0 / years) if years else F.try_divide(F.lit(365.25), test_days.cast("double"))
     growth = F.try_divide(F.col("final_capital"), F.col("initial_capital"))
     return joined.select(
         "param_id",
@@ -194,7 +213,7 @@ def strategy_summary(params: DataFrame, ledger: DataFrame, curve: DataFrame, tes
         F.coalesce(F.col("stop_flags"), zero).alias("stop_flags"),
         F.coalesce(F.col("take_flags"), zero).alias("take_flags"),
         "final_capital",
-        F.when(growth > 0, F.pow(growth, years) - 1).alias("cagr"),
+        F.when(growth > 0, F.pow(growth, exponent) - 1).alias("cagr"),
     )
 
 

@@ -86,3 +86,20 @@ def test_no_trades_on_last_five_dates(spark):
     params = spark.createDataFrame([(1, "p", 100.0, 0.5, 0.0, None, 0.9, 1.1, 0.99)], PARAMS)
     picked = X.picks(candidates, params, calendar(spark, 8)).collect()
     assert sorted(r["day_index"] for r in picked) == [0, 1, 2]
+
+
+def test_both_barrier_rules_and_side_below(spark):
+    # made-up candidate that hits both barriers, and one below the threshold
+    rows = [("BOTH", dt.datetime(2024, 3, 1, 10), "p", 0.9, D0, 1.0, 1.0, 1.03, 0.97, 0.99, 1),
+            ("LOW", dt.datetime(2024, 3, 2, 10), "p", 0.2, D0 + dt.timedelta(days=1), 1.0, 1.0, 1.0, 1.0, 0.99, 1)]
+    candidates = spark.createDataFrame(rows, CANDIDATES)
+    params = spark.createDataFrame([(1, "p", 500.0, 0.5, 0.0, None, 0.98, 1.02, 0.995)], PARAMS)
+    cal = calendar(spark, 10)
+    mult = {}
+    for rule in ("stop_first", "take_first", "coin"):
+        got = X.picks(candidates, params, cal, both=rule).filter("ticker = 'BOTH'").first()
+        mult[rule] = got["_mult"]
+    assert mult["stop_first"] == pytest.approx(0.985) and mult["take_first"] == pytest.approx(1.025)
+    assert mult["coin"] in (pytest.approx(0.985), pytest.approx(1.025))
+    below = [r["ticker"] for r in X.picks(candidates, params, cal, side="below").collect()]
+    assert below == ["LOW"]
