@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,15 +32,20 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, checkpoints, stream state and models
-    below it, so it must be storage every executor can reach.  The library
-    never invents a fallback; callers (tests, local runs) set it first.
+    below it, so on a cluster it must be storage every executor can reach
+    and the job fails when it is unset.  Only a local-mode session (driver
+    and executors on one machine) without the setting gets a fresh scratch
+    folder, which is then recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "reachable from every executor"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "reachable from every executor"
+            )
+        root = tempfile.mkdtemp(prefix="barsmith-work-")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
