@@ -108,3 +108,15 @@ def test_daily_rank_ties_by_ticker_then_time(spark):
     scored = spark.createDataFrame(rows, "ticker string, ts timestamp, date date, prob double")
     out = daily_ranks(scored).orderBy(F.col("rank").asc_nulls_last()).collect()
     assert [(r["ticker"], r["ts"].hour, r["rank"]) for r in out] == [("A", 1, 1), ("A", 2, 2), ("B", 1, 3), ("C", 3, None)]
+
+
+def test_multi_bar_reversals(spark):
+    stars = neutral() + [(12.0, 12.2, 8.8, 9.0), (8.5, 8.65, 8.45, 8.6), (8.8, 10.6, 8.7, 10.5)]
+    row = run(spark, stars, ["cdlmorningstar", "cdlmorningdojistar", "cdleveningstar"])
+    assert (row["cdlmorningstar"], row["cdlmorningdojistar"], row["cdleveningstar"]) == (100, 100, 0)
+    harami = run(spark, neutral() + [(10.0, 13.2, 9.8, 13.0), (11.5, 11.9, 11.4, 11.8)], ["cdlharami", "cdlharamicross"])
+    assert (harami["cdlharami"], harami["cdlharamicross"]) == (-100, 0)
+    piercing = run(spark, neutral() + [(12.0, 12.1, 8.9, 9.0), (8.5, 11.1, 8.4, 11.0)], ["cdlpiercing", "cdldarkcloudcover"])
+    assert (piercing["cdlpiercing"], piercing["cdldarkcloudcover"]) == (100, 0)
+    cloud = run(spark, neutral() + [(9.0, 12.1, 8.9, 12.0), (12.5, 12.6, 9.9, 10.0)], ["cdldarkcloudcover", "cdlpiercing"])
+    assert (cloud["cdldarkcloudcover"], cloud["cdlpiercing"]) == (-100, 0)
