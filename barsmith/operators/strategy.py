@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import flag
 from barsmith.functions.joins import broadcast_if_small
+from barsmith.operators.quantiles import exact_quantiles
 
 TRANCHES = 5
 PARAM_COLUMNS = ["threshold", "top_k", "stop_loss", "take_profit", "lower_entry", "fees", "initial_capital"]
@@ -235,19 +236,27 @@ def parameter_sweep(params: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def outcome_breakdown(ledger: DataFrame) -> DataFrame:
-    """Trades per (param_id, fill, stop, take) class with realised return statistics."""
+    """Trades per (param_id, fill, stop, take) class with realised return statistics.
+
+    The median is exact and computed with the range-partitioned rank, so a
+    class holding most trades is not gathered in one task.
+    """
+    classes = ["param_id", "lower_entry", "stop_loss", "take_profit"]
     realised = F.when(F.col("investment") != 0, F.col("future_net_return") / F.col("investment"))
-    rows = ledger.select("param_id", "lower_entry", "stop_loss", "take_profit", "growth_future_1h", realised.alias("_r"))
-    return rows.groupBy("param_id", "lower_entry", "stop_loss", "take_profit").agg(
+    rows = ledger.select(*classes, "growth_future_1h", realised.alias("_r"))
+    stats = rows.groupBy(*classes).agg(
         F.count(F.lit(1)).alias("trades"),
         F.avg("growth_future_1h").alias("mean_g"),
         F.count("_r").alias("n"),
         F.avg("_r").alias("mean"),
         F.stddev_samp("_r").alias("std"),
         F.min("_r").alias("min"),
-        F.percentile("_r", 0.5).alias("median"),
         F.max("_r").alias("max"),
     )
+    medians = exact_quantiles(rows, "_r", classes, {"median": 0.5}).drop("n")
+    return stats.join(medians, classes, "left").select(
+        *classes, "trades", "mean_g", "n", "mean", "std", "min", "median", "max"
+    )
 
 
 def equity_curve(curve: DataFrame) -> DataFrame:

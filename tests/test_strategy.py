@@ -103,3 +103,19 @@ def test_both_barrier_rules_and_side_below(spark):
     assert mult["coin"] in (pytest.approx(0.985), pytest.approx(1.025))
     below = [r["ticker"] for r in X.picks(candidates, params, cal, side="below").collect()]
     assert below == ["LOW"]
+
+
+def test_outcome_breakdown_median_is_exact(spark, sf001):
+    from barsmith.plans.strategy_jobs import Evaluation
+
+    ledger = Evaluation(spark, sf001).ledger.persist()
+    got = {tuple(r[:4]): r["median"] for r in X.outcome_breakdown(ledger).collect()}
+    realised = F.when(F.col("investment") != 0, F.col("future_net_return") / F.col("investment"))
+    expected = {
+        tuple(r[:4]): r["m"]
+        for r in ledger.groupBy("param_id", "lower_entry", "stop_loss", "take_profit")
+        .agg(F.percentile(realised, 0.5).alias("m")).collect()
+    }
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert (got[k] is None and v is None) or got[k] == pytest.approx(v, rel=1e-12)
