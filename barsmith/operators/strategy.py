@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.columns import flag
 from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators.quantiles import exact_quantiles
+from barsmith.session import work_root
 
 TRANCHES = 5
 PARAM_COLUMNS = ["threshold", "top_k", "stop_loss", "take_profit", "lower_entry", "fees", "initial_capital"]
@@ -243,7 +244,10 @@ def outcome_breakdown(ledger: DataFrame) -> DataFrame:
     """
     classes = ["param_id", "lower_entry", "stop_loss", "take_profit"]
     realised = F.when(F.col("investment") != 0, F.col("future_net_return") / F.col("investment"))
-    rows = ledger.select(*classes, "growth_future_1h", realised.alias("_r"))
+    work_root(ledger.sparkSession)
+    # The ledger plan is long; both the statistics and the median read one
+    # checkpointed copy of the few columns they need.
+    rows = ledger.select(*classes, "growth_future_1h", realised.alias("_r")).checkpoint(eager=True)
     stats = rows.groupBy(*classes).agg(
         F.count(F.lit(1)).alias("trades"),
         F.avg("growth_future_1h").alias("mean_g"),
