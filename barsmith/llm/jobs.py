@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm import exact_duplicates as exact
 from barsmith.llm import near_duplicates as near
+from barsmith.llm import packing, secrets
+from barsmith.session import work_dir
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +33,26 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near.near_duplicates(documents(spark, data_dir))
+
+
+def _of_kind(kind: str):
+    return lambda finding: finding["kind"] == kind
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets per document, with the positions of all and a digest of the three base kinds."""
+    found = secrets.find_secrets(documents(spark, data_dir), work_dir(spark, "blob_ledger"))
+    base = ("assign", "access", "hex")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("findings", _of_kind(k))).cast("long").alias(f"n_{k}") for k in base),
+        F.sha2(joined(F.filter("findings", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        joined(F.col("findings")).alias("spans"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    pieces = packing.pack(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
