@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm import exact_duplicates as exact
 from barsmith.llm import near_duplicates as near
-from barsmith.llm import packing, secrets
+from barsmith.llm import language_id, main_text, packing, quality, secrets
 from barsmith.session import work_dir
 
 
@@ -56,3 +56,30 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     pieces = packing.pack(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def _fold(parts: int) -> Column:
+    """Stable fold of a document, from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from training."""
+    docs = documents(spark, data_dir)
+    held_out = _fold(4) == 2
+    model = language_id.train(docs.filter(~held_out).select("text", "lang"))
+    return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of them is held out from training."""
+    docs = documents(spark, data_dir)
+    held_out = _fold(5) == 0
+    model = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out))
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract(spark.read.parquet(f"{data_dir}/pages.parquet"))
