@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm import exact_duplicates as exact
 from barsmith.llm import near_duplicates as near
-from barsmith.llm import language_id, main_text, packing, quality, secrets
+from barsmith.llm import fuzzy_lines, language_id, main_text, packing, quality, secrets, sentence_pieces
 from barsmith.session import work_dir
 
 
@@ -83,3 +83,17 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to the same text."""
+    vocabulary = sentence_pieces.load(tokenizer_file("piece_bpe_32k.model"))
+    text = F.coalesce("text", F.lit(""))
+    docs = documents(spark, data_dir).select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, vocabulary), vocabulary)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", (F.xxhash64("text") == F.col("text_hash")).alias("same_text"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text after dropping lines that occur, alike or nearly so, elsewhere."""
+    return fuzzy_lines.drop_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))

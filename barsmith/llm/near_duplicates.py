@@ -5,10 +5,8 @@
 2. Universal hash functions give minima of the set; runs of minima are bands.
    Two sets of similarity 0.85 share at least one of 21 bands with a chance of
    0.99995.
-3. A bucket (equal band) is not expanded into all pairs.  Its members are first
-   compared with a few pivots.  Components of the confirmed links then show
-   which members are still apart, and only those are compared with the rest.
-4. Candidates pass a comparison of signatures and are confirmed on full sets.
+3. Candidates pass a comparison of signatures and are confirmed on full sets;
+   ``links`` finds the groups without expanding buckets into all pairs.
 """
 
 from __future__ import annotations
@@ -20,13 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.components import components
+from barsmith.llm.links import linked_components
 from barsmith.llm.tables import join_hot, only_ids, without_ids, written
 from barsmith.llm.words import mix, shingle_sets, text_blocks
 
 BANDS, ROWS = 21, 6
 MINIMA = 128
-PIVOTS = 4
 LINK_PERCENT = 85
 # Signature agreement of 128 minima cut to 4 bits strays by 0.034 from the true
 # similarity (one standard deviation); the margin is 4.5 of these.
@@ -132,42 +129,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "set_classes",
     )
     members = classes.filter("node IS NOT NULL")
-    sketches = members.select("node", *_SKETCH)
-    keys = members.select("node", F.explode("bands").alias("bucket"))
-    pivots = [F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("h"), "node"))["node"] for i in range(PIVOTS)]
-    buckets = keys.groupBy("bucket").agg(F.count("*").alias("size"), F.array_distinct(F.array(*pivots)).alias("pivots")).filter("size > 1")
-    shared = written(join_hot(keys, buckets, ["bucket"]), "shared_buckets")
-
-    def looking_alike(pairs: DataFrame) -> DataFrame:
-        one = sketches.select(F.col("node").alias("a"), *(F.col(s).alias(f"l_{s}") for s in _SKETCH))
-        two = sketches.select(F.col("node").alias("b"), *(F.col(s).alias(f"r_{s}") for s in _SKETCH))
-        return join_hot(join_hot(pairs, one, ["a"]), two, ["b"]).filter(_look_alike("l_", "r_")).select("a", "b")
-
-    stars = (
-        shared.select("node", F.explode("pivots").alias("pivot")).filter("node <> pivot")
-        .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    found = linked_components(
+        members.select("node", F.explode("bands").alias("bucket")), members.select("node", *_SKETCH), _look_alike, lambda pairs: _confirmed(docs, pairs)
     )
-    tried = written(looking_alike(stars), "pivot_pairs")
-    links = written(_confirmed(docs, tried), "links")
-    found = components(links)
-
-    # Buckets of two are settled.  In others, members outside the bucket's main
-    # component are compared with every member of another component.
-    rest = shared.filter("size > 2").select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    counted = rest.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    open_buckets = counted.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    apart = written(
-        join_hot(join_hot(rest, open_buckets.select("bucket", "main"), ["bucket"]), sketches, ["node"]), "open_buckets"
-    )
-    left = apart.filter("component <> main").select("bucket", F.col("node").alias("a"), F.col("component").alias("ca"), *(F.col(s).alias(f"l_{s}") for s in _SKETCH))
-    right = apart.select(F.col("bucket").alias("in_bucket"), F.col("node").alias("b"), F.col("component").alias("cb"), "main", *(F.col(s).alias(f"r_{s}") for s in _SKETCH))
-    crossing = left.join(
-        right,
-        (F.col("bucket") == F.col("in_bucket")) & (F.col("ca") != F.col("cb")) & ((F.col("a") < F.col("b")) | (F.col("cb") == F.col("main"))) & _look_alike("l_", "r_"),
-    )
-    crossing = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    untried = written(crossing.join(tried, ["a", "b"], "left_anti"), "crossing_pairs")
-    found = components(links.union(_confirmed(docs, untried)))
 
     grouped = classes.select(*same_set, "node").join(found, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))
     own = F.coalesce("component", "doc_id")

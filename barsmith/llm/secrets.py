@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from barsmith.llm.tables import join_hot, key_filter, only_ids, with_maybe, without_ids, written
+from barsmith.llm.tables import join_hot, one_row_per_key, only_ids, without_ids, written
 
 
 class Rule(NamedTuple):
@@ -72,14 +72,6 @@ def scan(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return spans.groupBy("blob").agg(F.array_sort(F.collect_list("s")).alias("findings"))
 
 
-def _one_row_per_blob(versions: DataFrame) -> DataFrame:
-    """Drop repeated contents; contents that occur once are not shuffled."""
-    repeated = written(key_filter(versions.groupBy("blob").count().filter("count > 1"), "blob"), "repeated_blobs")
-    rows = with_maybe(versions, repeated, F.col("blob"), "_again")
-    copies = rows.filter("_again").groupBy("blob").agg(F.first("text").alias("text"))
-    return rows.filter("NOT _again").select("blob", "text").unionByName(copies)
-
-
 def _recorded(docs: DataFrame, ledger: str, rules_version: str) -> DataFrame | None:
     try:
         rows = docs.sparkSession.read.schema(LEDGER_SCHEMA).parquet(ledger)
@@ -102,7 +94,7 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
     versions = versions.withColumn("blob", F.unhex(F.sha2("text", 256)))
     seen = _recorded(docs, ledger, rules_version)
     unseen = versions.select("blob", "text") if seen is None else without_ids(versions.select("blob", "text"), seen, "blob")
-    fresh = _one_row_per_blob(unseen)
+    fresh = one_row_per_key(unseen, "blob", "text")
     found = written(scan(fresh, rules), "findings")
     blobs = unseen.select("blob").distinct()
     new = join_hot(blobs, found, ["blob"], "left")
