@@ -113,7 +113,11 @@ def _alike(one: str | None, two: str | None) -> float | None:
     return float(((a == b) & (a > 0)).any(axis=1).sum() / max(1, filled.sum()))
 
 
-@F.pandas_udf("double")
-def likeness(one: pd.Series, two: pd.Series) -> pd.Series:
-    """How alike two fingerprints are, from 0 to 1."""
-    return pd.Series([_alike(a, b) for a, b in zip(one, two)], dtype="float64")
+def likeness(one: str, two: str) -> Column:
+    """How alike the fingerprints in two columns are, from 0 to 1; null if either is null."""
+
+    @F.pandas_udf("double")
+    def compared(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([_alike(x, y) for x, y in zip(a, b)], dtype="float64")
+
+    return compared(one, two)
