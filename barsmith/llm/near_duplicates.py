@@ -95,19 +95,20 @@ def _look_alike(left: str, right: str) -> Column:
     return F.expr(f"{differing} <= {most}")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = written(
-        only_ids(docs.select("doc_id", "text"), needed, "doc_id").mapInPandas(_sets, "node long, shingles array<long>"),
-        "shingle_sets",
+def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Full shingle sets (node, shingles) of the documents in ``nodes``."""
+    wanted = only_ids(docs.select("doc_id", "text"), nodes.withColumnRenamed("node", "doc_id"), "doc_id")
+    return written(wanted.mapInPandas(_sets, "node long, shingles array<long>"), "shingle_sets")
+
+
+def _same_enough(left: str, right: str) -> Column:
+    """Whether two full sets reach the similarity; sizes too different cannot."""
+    common = f"size(array_intersect({left}shingles, {right}shingles))"
+    sizes = f"size({left}shingles), size({right}shingles)"
+    return F.expr(
+        f"least({sizes}) * 100 >= greatest({sizes}) * {LINK_PERCENT}"
+        f" AND {common} * {100 + LINK_PERCENT} >= (size({left}shingles) + size({right}shingles)) * {LINK_PERCENT}"
     )
-    first = join_hot(pairs.withColumnRenamed("a", "node"), sets, ["node"])
-    first = first.select(F.col("node").alias("a"), F.col("b").alias("node"), F.col("shingles").alias("other"))
-    both = join_hot(first, sets, ["node"])
-    common = F.size(F.array_intersect("other", "shingles"))
-    union = F.size("other") + F.size("shingles") - common
-    return both.filter(common * 100 >= union * LINK_PERCENT).select("a", F.col("node").alias("b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -130,7 +131,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     members = classes.filter("node IS NOT NULL")
     found = linked_components(
-        members.select("node", F.explode("bands").alias("bucket")), members.select("node", *_SKETCH), _look_alike, lambda pairs: _confirmed(docs, pairs)
+        members.select("node", F.explode("bands").alias("bucket")), members.select("node", *_SKETCH), _look_alike,
+        lambda nodes: _sets_of(docs, nodes), _same_enough,
     )
 
     grouped = classes.select(*same_set, "node").join(found, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from barsmith.llm.tables import join_hot, one_row_per_key, only_ids, without_ids, written
+from barsmith.llm.tables import join_hot, one_row_per_key, only_ids, repeated_keys, without_ids, written
 
 
 class Rule(NamedTuple):
@@ -94,7 +94,7 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
     versions = versions.withColumn("blob", F.unhex(F.sha2("text", 256)))
     seen = _recorded(docs, ledger, rules_version)
     unseen = versions.select("blob", "text") if seen is None else without_ids(versions.select("blob", "text"), seen, "blob")
-    fresh = one_row_per_key(unseen, "blob", "text")
+    fresh = one_row_per_key(unseen, "blob", "text", repeated_keys(unseen, "blob"))
     found = written(scan(fresh, rules), "findings")
     blobs = unseen.select("blob").distinct()
     new = join_hot(blobs, found, ["blob"], "left")

@@ -71,13 +71,17 @@ def without_ids(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return maybe.filter("NOT _maybe").drop("_maybe").unionByName(suspects.select(*docs.columns))
 
 
-def one_row_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Bitmap of the keys that occur in more than one row."""
+    return written(key_filter(df.groupBy(key).count().filter("count > 1"), key), "repeated_keys")
+
+
+def one_row_per_key(df: DataFrame, key: str, value: str, repeated: DataFrame) -> DataFrame:
     """``key`` and ``value`` once per key; equal keys must have equal values.
 
-    Keys that occur once pass where they are read; repeated ones are merged
-    before and after one shuffle.
+    Keys outside the bitmap ``repeated`` pass where they are read; the others
+    are merged before and after one shuffle.
     """
-    repeated = written(key_filter(df.groupBy(key).count().filter("count > 1"), key), "repeated_keys")
     rows = with_maybe(df, repeated, F.col(key), "_again")
     merged = rows.filter("_again").groupBy(key).agg(F.first(value).alias(value))
     return rows.filter("NOT _again").select(key, value).unionByName(merged)
