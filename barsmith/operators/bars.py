@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from barsmith.functions.columns import flag, ratio
 from barsmith.operators.windows import series, trailing
 
+# Relative differences below this come from the order of summation.
+ROUNDING = 1e-12
 GROWTH_LAGS = (1, 4, 7, 10, 15)
 # Hourly volatility is annualised with 252 trading days of 24 hours.
 ANNUALISATION = 252 * 24
@@ -55,7 +57,7 @@ def base_bar_features(bars: DataFrame) -> DataFrame:
         "year", "month", "weekday", "date",
         *[f"growth_{k}h" for k in GROWTH_LAGS],
         "growth_future_1h", "sma10", "sma20",
-        flag(F.col("sma10") > F.col("sma20")).alias("growing_moving_average"),
+        flag(F.col("sma10") - F.col("sma20") > F.col("sma20") * ROUNDING).alias("growing_moving_average"),
         "high_minus_low_relative",
         F.when(
             F.count("growth_1h").over(w30) == 30,
@@ -99,7 +101,6 @@ def trading_calendar(bars: DataFrame) -> DataFrame:
     return days.select(
         "date",
         (F.row_number().over(w) - 1).alias("day_index"),
-        F.weekday("date").alias("weekday"),
         "tickers", "bars", "first_ts", "last_ts",
     )
 

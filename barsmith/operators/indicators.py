@@ -149,7 +149,8 @@ def commodity_channel_index(bars: DataFrame, n: int = 14) -> DataFrame:
     )
     md = F.aggregate("_vals", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("_m"))) / n
     return _finish(second, keep, [
-        F.when(F.size("_vals") == n, div0(F.col("_tp") - F.col("_m"), F.lit(0.015) * md)).alias("cci"),
+        F.when((F.size("_vals") == n) & (F.array_max("_vals") == F.array_min("_vals")), F.lit(0.0))
+        .when(F.size("_vals") == n, div0(F.col("_tp") - F.col("_m"), F.lit(0.015) * md)).alias("cci"),
     ])
 
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.joins import broadcast_if_small
 from barsmith.session import work_root
 
 
@@ -46,10 +45,10 @@ def exact_quantiles(df: DataFrame, value: str, groups: list[str], quantiles: dic
     ).select(*groups, "n", "t.q", "t.pos")
     wanted = targets.select(*groups, "q", "pos", F.explode(F.array_distinct(F.array(
         F.floor("pos").cast("long"), F.ceil("pos").cast("long")))).alias("_rank"))
-    ranked = numbered.join(broadcast_if_small(blocks.select("_p", *groups, "_first", "_offset")), ["_p", *groups]).select(
+    ranked = numbered.join(blocks.select("_p", *groups, "_first", "_offset"), ["_p", *groups]).select(
         *groups, "_v", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("_rank")
     )
-    picked = ranked.join(broadcast_if_small(wanted), [*groups, "_rank"])
+    picked = ranked.join(wanted, [*groups, "_rank"])
     values = picked.groupBy(*groups, "q", "pos").agg(
         F.min_by("_v", "_rank").alias("_lo"), F.max_by("_v", "_rank").alias("_hi"), F.min("_rank").alias("_r0")
     )

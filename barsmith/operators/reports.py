@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import ratio
-from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators.quantiles import exact_quantiles as distributed_quantiles
 from barsmith.operators.windows import frame, series
 
@@ -152,7 +151,7 @@ def score_histogram(test_scores: DataFrame, bins: int = 10) -> DataFrame:
         "predictor", "lo", width.alias("w"),
         F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"),
     )
-    binned = scored.join(broadcast_if_small(ranges), "predictor").select(
+    binned = scored.join(ranges, "predictor").select(
         "predictor",
         F.when(F.col("hi") == F.col("lo"), F.lit(1))
         .otherwise(F.least(F.floor((F.col("score") - F.col("lo")) / width) + 1, F.lit(bins)))
@@ -213,7 +212,7 @@ def top_for_date(scored_bars: DataFrame, date: str | None = None, k: int = 5) ->
         .orderBy(F.col("score").desc(), "ticker", "ts")
         .limit(k)
         .withColumn("position", F.row_number().over(Window.partitionBy("date").orderBy(F.col("score").desc(), "ticker", "ts")).cast("int"))
-        .select("date", "position", "ticker", "ts", "close", "score")
+        .select("position", "ticker", "ts", "close", "score")
     )
 
 

@@ -22,11 +22,12 @@ class SplitBounds:
         self.validation = validation
 
     def split(self, date: str = "date") -> F.Column:
-        n = F.datediff(self.hi, self.lo).cast("double")
-        offset = F.datediff(F.col(date), self.lo).cast("double")
+        # Whole percents of whole days, so that an offset on a bound counts as inside.
+        n = F.datediff(self.hi, self.lo)
+        offset = F.datediff(F.col(date), self.lo) * 100
         return (
-            F.when(offset <= F.lit(self.train) * n, F.lit("train"))
-            .when(offset <= F.lit(self.train + self.validation) * n, F.lit("validation"))
+            F.when(offset <= n * round(100 * self.train), F.lit("train"))
+            .when(offset <= n * round(100 * (self.train + self.validation)), F.lit("validation"))
             .otherwise(F.lit("test"))
         )
 

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import flag
-from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators.quantiles import exact_quantiles
 from barsmith.session import work_root
 
@@ -51,14 +50,15 @@ def prefixed_params(params: DataFrame) -> DataFrame:
     return params.select("param_id", "predictor", *[F.col(c).alias(f"p_{c}") for c in PARAM_COLUMNS])
 
 
-def outcome_multiplier(seed: int = 7, both: str = "coin") -> Column:
+def outcome_multiplier(seed: int = 7, both: str = "stop_first") -> Column:
     """Proceeds per unit staked.
 
     Unfilled orders return the stake; otherwise take-profit pays
     ``tp + 1 - le``, stop-loss ``sl + 1 - le``, and an order that hit
     neither pays ``g + 1 - le`` (the stake if g is unknown).  An order that
-    hit both barriers settles by ``both``: a coin seeded by the bar key
-    (``"coin"``, reproducible), ``"stop_first"`` or ``"take_first"``.
+    hit both barriers settles by ``both``: as a stop (``"stop_first"``), as a
+    take-profit (``"take_first"``) or by a coin seeded by the bar key
+    (``"coin"``, reproducible).
     """
     filled, stop, take = F.col("lower_entry") == 1, F.col("stop_loss") == 1, F.col("take_profit") == 1
     le, sl, tp = F.col("p_lower_entry"), F.col("p_stop_loss"), F.col("p_take_profit")
@@ -80,14 +80,13 @@ def outcome_multiplier(seed: int = 7, both: str = "coin") -> Column:
 
 
 def picks(candidates: DataFrame, params: DataFrame, calendar: DataFrame, seed: int = 7,
-          side: str = "above", both: str = "coin") -> DataFrame:
+          side: str = "above", both: str = "stop_first") -> DataFrame:
     """Selected, weighted and flagged trades of every parameter set (cash not yet assigned).
 
     ``side="above"`` buys scores at or above the threshold (the intent);
     ``side="below"`` reproduces selecting scores at or below it.
 
-    Parameter sets are few (a sweep), so after a row-count check they are
-    broadcast; the join on predictor attaches each set to its predictor's
+    The join on predictor attaches each set to its predictor's
     candidates and the rank/threshold test is evaluated inside that join.
     The last five dates of the calendar take no trades.
     """
@@ -99,7 +98,7 @@ def picks(candidates: DataFrame, params: DataFrame, calendar: DataFrame, seed: i
     chosen = (
         candidates.join(calendar, "date")
         .filter(F.col("day_index") < n_days - TRANCHES)
-        .join(broadcast_if_small(p), "predictor")
+        .join(p, "predictor")
         .filter(passes & (F.col("p_top_k").isNull() | (F.col("rank") <= F.col("p_top_k"))))
     )
     day = Window.partitionBy("param_id", "date")
@@ -143,7 +142,7 @@ def capital_curve(params: DataFrame, calendar: DataFrame, factors: DataFrame) ->
         factor.alias("factor"),
     )
     return with_factor.select(
-        "param_id", "date", "day_index", "picks", "factor",
+        "param_id", "date", F.col("day_index").cast("int").alias("day_index"), "picks", "factor",
         (F.col("initial_capital") / TRANCHES * F.coalesce(F.product("factor").over(before), F.lit(1.0))).alias("capital"),
         "initial_capital",
     )

@@ -3,8 +3,8 @@ bounds AS (
 ),
 split AS (
     SELECT c.ticker, c.ts, CAST(c.ts AS DATE) AS date,
-           CASE WHEN (CAST(c.ts AS DATE) - b.lo) <= 0.7 * (b.hi - b.lo) THEN 'train'
-                WHEN (CAST(c.ts AS DATE) - b.lo) <= (0.7 + 0.15) * (b.hi - b.lo) THEN 'validation'
+           CASE WHEN 100 * (CAST(c.ts AS DATE) - b.lo) <= 70 * (b.hi - b.lo) THEN 'train'
+                WHEN 100 * (CAST(c.ts AS DATE) - b.lo) <= 85 * (b.hi - b.lo) THEN 'validation'
                 ELSE 'test' END AS split
     FROM canonical c, bounds b
 )
