@@ -30,21 +30,21 @@ def _suspects(docs: DataFrame) -> DataFrame:
     length = F.octet_length(F.coalesce("text", F.lit("")))
     sized = docs.withColumn("_length", length)
     sized = with_maybe(sized, _repeated(docs, length), F.col("_length"), "_same_length")
-    prefix = F.when(F.col("_same_length"), F.xxhash64("_length", F.translate(F.substring("text", 1, PREFIX_CHARS), UPPER, LOWER)))
+    prefix = F.when(F.col("_same_length"), F.xxhash64("_length", F.translate(F.substring(F.coalesce("text", F.lit("")), 1, PREFIX_CHARS), UPPER, LOWER)))
     keyed = sized.withColumn("_prefix", prefix)
     bitmap = written(_repeated(keyed.filter("_same_length"), F.col("_prefix")), "prefix_filter")
     return with_maybe(keyed, bitmap, F.col("_prefix"), "_suspect").drop("_length", "_same_length", "_prefix")
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without its text, plus keep_id, group_size and kept.
+def exact_duplicates(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the columns ``carry``, keep_id, group_size and kept of every row.
 
     Texts are equal when identical after lower-casing A-Z; null counts as
     empty.  Of equal texts the largest doc_id stays.  Rows that repeat a
     doc_id and text are one document in several rows: all are counted and
     marked alike.  A group whose doc_ids are all null keeps null.
     """
-    rows = _suspects(docs).withColumn("_hash", F.when(F.col("_suspect"), F.sha2(normalised(), 256)))
+    rows = _suspects(docs.select("doc_id", "text", *carry)).withColumn("_hash", F.when(F.col("_suspect"), F.sha2(normalised(), 256)))
     rows = written(rows.drop("text", "_suspect"), "text_hashes")
     groups = rows.filter("_hash IS NOT NULL").groupBy("_hash").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     alone = rows.filter("_hash IS NULL").select("*", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))

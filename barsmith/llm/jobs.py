@@ -25,7 +25,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stands for every exact text, with the text's SHA-256."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    return exact.exact_duplicates(docs.withColumn("text_sha256", F.sha2(exact.normalised(), 256))).select(
+    return exact.exact_duplicates(docs.withColumn("text_sha256", F.sha2(exact.normalised(), 256)), ("text_sha256",)).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256"
     )
 

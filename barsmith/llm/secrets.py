@@ -109,12 +109,12 @@ def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
 
     A column ``n_chars``, if there is one, is set to the new length.
     """
-    hit = written(find_secrets(docs, ledger).filter("size(findings) > 0").select("blob", "findings").dropDuplicates(["blob"]), "blobs_to_mask")
+    hit = written(find_secrets(docs, ledger).filter("size(findings) > 0").select(F.col("blob").alias("_blob"), F.col("findings").alias("_findings")).dropDuplicates(["_blob"]), "blobs_to_mask")
     rows = docs.withColumn("_blob", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
-    clean = without_ids(rows, hit.withColumnRenamed("blob", "_blob"), "_blob")
-    marked = join_hot(only_ids(rows, hit.withColumnRenamed("blob", "_blob"), "_blob"), hit.withColumnRenamed("blob", "_blob"), ["_blob"])
+    clean = without_ids(rows, hit, "_blob")
+    marked = join_hot(only_ids(rows, hit, "_blob"), hit, ["_blob"])
     masked = F.aggregate(
-        "findings",
+        "_findings",
         F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")),
         lambda acc, s: F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"),
