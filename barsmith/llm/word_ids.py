@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 # The table starts afresh beyond this many words, which bounds a worker's memory.
-MAX_WORDS = 700_000
+MAX_WORDS = 1_200_000
 
 
 class WordIds(dict):
