@@ -6,18 +6,21 @@ restarts without a transactional table format:
 * epoch folders: batch ``N`` overwrites ``<root>/epoch=N`` only, and reads
   of earlier state filter ``epoch < N``, so a retried batch replaces its own
   output and never sees it;
-* versions: batch ``N`` writes ``<root>/v=N`` from the version named in a
-  one-row pointer table and then moves the pointer; the merge it applies is
-  idempotent, so re-applying a batch after a crash changes nothing.
+* versions: every batch writes a folder of its own, which a register names
+  once it is complete; the merge it applies is idempotent, so re-applying a
+  batch after a crash changes nothing.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.sources.runs import last_run, read_saved, record_run
+
 
 def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(root, f"epoch={epoch}"))
@@ -25,29 +28,16 @@ def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
 
 def read_epochs(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """All epoch folders below ``root`` (optionally only those before an epoch)."""
-    if not os.path.isdir(root) or not any(n.startswith("epoch=") for n in os.listdir(root)):
-        return spark.createDataFrame([], schema + ", epoch bigint")
-    df = spark.read.schema(schema + ", epoch bigint").parquet(root)
+    df = read_saved(spark, root, schema + ", epoch bigint")
     return df if before is None else df.filter(F.col("epoch") < before)
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    pointer = os.path.join(root, "_current")
-    if not os.path.isdir(pointer):
-        return None
-    rows = spark.read.parquet(pointer).collect()
-    return int(rows[0]["version"]) if rows else None
-
-
 def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    version = current_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(root, f"v={version}"))
+    path = last_run(spark, os.path.join(root, "register"))
+    return spark.createDataFrame([], schema) if path is None else spark.read.schema(schema).parquet(path)
 
 
-def write_version(spark: SparkSession, df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(root, f"v={version}"))
-    spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(root, "_current")
-    )
+def write_version(spark: SparkSession, df: DataFrame, root: str) -> None:
+    path = os.path.join(root, "versions", uuid.uuid4().hex)
+    df.write.parquet(path)
+    record_run(spark, os.path.join(root, "register"), path)
