@@ -119,10 +119,13 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     share = min(1.0, TRAINING_ROWS / max(1, known.count()))
     drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     rows = docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "quality")
-    sample = rows.mapInPandas(_measured, "x array<double>, quality double").orderBy("x", "quality").toPandas()
+    sample = rows.mapInPandas(_measured, "x array<double>, quality double").toPandas()
     if sample.empty:
         return QualityModel(0.0, *(np.empty((0, 1)) for _ in range(3)))
-    return fit(np.array(sample["x"].tolist()), sample["quality"].to_numpy())
+    # The sample's order depends on the tasks; sorted, equal input gives equal trees.
+    x, y = np.array(sample["x"].tolist()), sample["quality"].to_numpy()
+    order = np.lexsort((y, *x.T))
+    return fit(x[order], y[order])
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
