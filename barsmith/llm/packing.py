@@ -86,6 +86,16 @@ def plan_cuts(cuts: list[int], penalties: list[float], window: int = WINDOW) ->
     return ends[::-1]
 
 
+def powers_of_two(start: int, end: int, window: int) -> list[int]:
+    """Ends of sequences from ``start`` to ``end`` that need no padding: one full window, or powers of two."""
+    ends = []
+    while start < end:
+        left = end - start
+        start += left if left == window else 1 << (left.bit_length() - 1)
+        ends.append(start)
+    return ends
+
+
 class _Stream:
     """Tokens of a run of documents that wait to be cut."""
 
@@ -116,8 +126,9 @@ class _Stream:
         tokens = np.concatenate([d[1] for d in self.docs])
         doc_ends = np.cumsum([len(d[1]) for d in self.docs])
         windows = plan_cuts(*self._cuts(tokens, doc_ends), self.window)
-        if not last:
-            windows.pop()
+        end = windows.pop()
+        if last:
+            windows += powers_of_two(windows[-1] if windows else 0, end, self.window)
         limit = windows[-1] if windows else 0
         bounds = np.unique(np.concatenate([[0], windows, doc_ends[doc_ends <= limit]])).astype(np.int64)
         starts, ends = bounds[:-1], bounds[1:]
@@ -153,8 +164,9 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> DataFrame:
     each document ends with id 1.  Every token lies in exactly one piece:
     doc_id, start (tokens of the document before it), length, ids (little-endian
     unsigned 32-bit), doc_tokens, sequence_id, offset.  Null and empty texts are
-    a single id.  Every input partition is packed where it is read, so only its
-    last sequence may be short, and rows repeat, clash or lack a doc_id freely.
+    a single id.  Every input partition is packed where it is read.  What is left
+    at its end becomes sequences of a power of two, which need no padding.  Rows
+    repeat, clash or lack a doc_id freely.
     """
     with open(ranks_file, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())

@@ -96,6 +96,12 @@ def test_secrets_positions_ledger_and_mask(spark):
     assert masked == {1: "\U0001f600 [secret] end", 2: "\U0001f600 [secret] end", 3: "api_key: x1", 4: "[secret] and [secret]", 5: None}
 
 
+def test_rest_of_a_stream_is_cut_at_powers_of_two():
+    assert packing.powers_of_two(10, 10, 256) == []
+    assert packing.powers_of_two(0, 256, 256) == [256] and packing.powers_of_two(5, 105, 100) == [105]
+    assert packing.powers_of_two(100, 111, 256) == [108, 110, 111]
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
