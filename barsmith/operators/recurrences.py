@@ -2,7 +2,7 @@
 
 A window function cannot read its own previous output, so these run in one
 ``groupBy(ticker).applyInPandas`` pass that sorts each ticker's bars by time
-and evaluates every requested family in a single loop over the arrays.
+and evaluates every requested family on whole arrays.
 
 Group size: the input is canonical hourly bars, one row per ticker and hour,
 so a group holds at most 24 x 366 rows per year of history whatever the
@@ -59,176 +59,171 @@ INPUTS: dict[str, list[str]] = {
 }
 
 
-def _div0(num: float, den: float) -> float:
-    return 0.0 if den == 0 else num / den
+# Rows evaluated by one matrix product in ``_filter``.
+BLOCK = 64
 
 
-def _true_range(h, l, c) -> list[float]:
-    out = [NAN] * len(c)
-    for i in range(1, len(c)):
-        out[i] = max(h[i] - l[i], abs(h[i] - c[i - 1]), abs(l[i] - c[i - 1]))
+def _ratio(num: np.ndarray, den: np.ndarray) -> np.ndarray:
+    """num / den, 0 where den is 0."""
+    return np.divide(num, den, out=np.zeros(len(num)), where=den != 0)
+
+
+def _filter(x: np.ndarray, keep: float, gain: float, last: float) -> np.ndarray:
+    """y[i] = keep * y[i-1] + gain * x[i], with ``last`` before the first row.
+
+    Each block of rows is a matrix product plus the decayed last value of the
+    block before.  After a missing value all values are missing.
+    """
+    missing = np.flatnonzero(np.isnan(x))
+    known = int(missing[0]) if len(missing) else len(x)
+    powers = keep ** np.arange(BLOCK + 1)
+    lags = np.subtract.outer(np.arange(BLOCK), np.arange(BLOCK))
+    kernel = np.where(lags >= 0, gain * powers[np.abs(lags)], 0.0)
+    padded = np.zeros(-(-known // BLOCK) * BLOCK)
+    padded[:known] = x[:known]
+    blocks = padded.reshape(-1, BLOCK) @ kernel.T
+    for block in blocks:
+        block += last * powers[1:]
+        last = block[-1]
+    return np.concatenate([blocks.ravel()[:known], np.full(len(x) - known, NAN)])
+
+
+def _true_range(h, l, c) -> np.ndarray:
+    out = np.full(len(c), NAN)
+    out[1:] = np.maximum(h[1:] - l[1:], np.maximum(np.abs(h[1:] - c[:-1]), np.abs(l[1:] - c[:-1])))
     return out
 
 
-def _wilder_sum(x: list[float], n: int) -> list[float]:
+def _wilder_sum(x: np.ndarray, n: int) -> np.ndarray:
     """S at row n-1 is the sum of rows 1..n-1, then S = S - S/n + x."""
-    out = [NAN] * len(x)
-    if len(x) < n:
-        return out
-    s = sum(x[1:n])
-    out[n - 1] = s
-    for i in range(n, len(x)):
-        s = s - s / n + x[i]
-        out[i] = s
+    out = np.full(len(x), NAN)
+    if len(x) >= n:
+        out[n - 1] = x[1:n].sum()
+        out[n:] = _filter(x[n:], 1 - 1 / n, 1.0, out[n - 1])
     return out
 
 
-def _wilder_mean(x: list[float], n: int, first: int = 1) -> list[float]:
+def _wilder_mean(x: np.ndarray, n: int, first: int = 1) -> np.ndarray:
     """Mean of rows first..first+n-1 at row first+n-1, then E = E + (x - E)/n."""
-    out = [NAN] * len(x)
+    out = np.full(len(x), NAN)
     seed = first + n - 1
-    if len(x) <= seed:
-        return out
-    e = sum(x[first:seed + 1]) / n
-    out[seed] = e
-    for i in range(seed + 1, len(x)):
-        e = e + (x[i] - e) / n
-        out[i] = e
+    if len(x) > seed:
+        out[seed] = x[first:seed + 1].mean()
+        out[seed + 1:] = _filter(x[seed + 1:], 1 - 1 / n, 1 / n, out[seed])
     return out
 
 
-def _ema(x: list[float], k: float, seed_row: int, seed_from: int) -> list[float]:
+def _ema(x: np.ndarray, k: float, seed_row: int, seed_from: int) -> np.ndarray:
     """Exponential average seeded at ``seed_row`` with the mean of rows seed_from..seed_row."""
-    out = [NAN] * len(x)
-    if len(x) <= seed_row:
-        return out
-    e = sum(x[seed_from:seed_row + 1]) / (seed_row - seed_from + 1)
-    out[seed_row] = e
-    for i in range(seed_row + 1, len(x)):
-        e = e + k * (x[i] - e)
-        out[i] = e
+    out = np.full(len(x), NAN)
+    if len(x) > seed_row:
+        # Distances from the seed are averaged, so that a flat series stays flat.
+        e = x[seed_from:seed_row + 1].mean()
+        out[seed_row] = e
+        out[seed_row + 1:] = e + _filter(x[seed_row + 1:] - e, 1 - k, k, 0.0)
     return out
 
 
-def directional(h, l, c, n: int = 14) -> dict[str, list[float]]:
-    size = len(c)
-    tr = _true_range(h, l, c)
-    pdm = [NAN] * size
-    mdm = [NAN] * size
-    for i in range(1, size):
-        up, down = h[i] - h[i - 1], l[i - 1] - l[i]
-        pdm[i] = up if up > 0 and up > down else 0.0
-        mdm[i] = down if down > 0 and down > up else 0.0
-    sp, sm, st = _wilder_sum(pdm, n), _wilder_sum(mdm, n), _wilder_sum(tr, n)
-    pdi = [NAN] * size
-    mdi = [NAN] * size
-    for i in range(n, size):
-        pdi[i] = _div0(100.0 * sp[i], st[i])
-        mdi[i] = _div0(100.0 * sm[i], st[i])
-    return {"dm": sp, "minus_di": sm, "minus_dm": list(sm), "plus_di": pdi, "minus_di_true": mdi}
-
-
-def adx(h, l, c, n: int = 14) -> dict[str, list[float]]:
-    d = directional(h, l, c, n)
-    size = len(c)
-    dx = [NAN] * size
-    last = 0.0
-    for i in range(n, size):
-        total = d["plus_di"][i] + d["minus_di_true"][i]
-        if total != 0:
-            last = 100.0 * abs(d["plus_di"][i] - d["minus_di_true"][i]) / total
-        dx[i] = last
+def _from_row(x: np.ndarray, row: int) -> np.ndarray:
+    return np.where(np.arange(len(x)) >= row, x, NAN)
+
+
+def directional(h, l, c, n: int = 14) -> dict[str, np.ndarray]:
+    up, down = np.diff(h, prepend=NAN), -np.diff(l, prepend=NAN)
+    plus = _wilder_sum(np.where((up > 0) & (up > down), up, 0.0), n)
+    minus = _wilder_sum(np.where((down > 0) & (down > up), down, 0.0), n)
+    total = _wilder_sum(_true_range(h, l, c), n)
+    return {
+        "dm": plus, "minus_di": minus, "minus_dm": minus,
+        "plus_di": _from_row(_ratio(100.0 * plus, total), n), "minus_di_true": _from_row(_ratio(100.0 * minus, total), n),
+    }
+
+
+def adx(moves: dict[str, np.ndarray], n: int = 14) -> dict[str, np.ndarray]:
+    """From the ``directional`` family; a row without movement repeats the index before it."""
+    plus, minus = moves["plus_di"], moves["minus_di_true"]
+    rows = np.arange(len(plus))
+    total = plus + minus
+    moved = np.maximum.accumulate(np.where((rows >= n) & (total != 0), rows, -1))
+    dx = _from_row(np.where(moved >= 0, _ratio(100.0 * np.abs(plus - minus), total)[moved], 0.0), n)
     avg = _wilder_mean(dx, n, first=n)
-    rating = [NAN] * size
-    lag = n - 1
-    for i in range(2 * n - 1 + lag, size):
-        rating[i] = (avg[i] + avg[i - lag]) / 2
+    rating = np.full(len(dx), NAN)
+    rating[n - 1:] = (avg[n - 1:] + avg[:len(avg) - n + 1]) / 2 if len(avg) >= n else NAN
     return {"dx": dx, "adx": avg, "adxr": rating}
 
 
-def rsi(c, n: int = 14) -> dict[str, list[float]]:
-    size = len(c)
-    gain = [NAN] + [max(c[i] - c[i - 1], 0.0) for i in range(1, size)]
-    loss = [NAN] + [max(c[i - 1] - c[i], 0.0) for i in range(1, size)]
-    g, d = _wilder_mean(gain, n), _wilder_mean(loss, n)
-    r = [NAN] * size
-    m = [NAN] * size
-    for i in range(n, size):
-        r[i] = _div0(100.0 * g[i], g[i] + d[i])
-        m[i] = _div0(100.0 * (g[i] - d[i]), g[i] + d[i])
-    return {"rsi": r, "cmo": m}
-
-
-def stoch_rsi(c, n: int = 14, k_period: int = 5, d_period: int = 3) -> dict[str, list[float]]:
-    r = rsi(c, n)["rsi"]
-    size = len(c)
-    fastk = [NAN] * size
-    first_k = n + k_period - 1
-    for i in range(first_k, size):
-        window = r[i - k_period + 1:i + 1]
-        lo, hi = min(window), max(window)
-        fastk[i] = _div0(100.0 * (r[i] - lo), hi - lo)
-    ready = first_k + d_period - 1
-    fastd = [NAN] * size
-    for i in range(ready, size):
-        fastd[i] = sum(fastk[i - d_period + 1:i + 1]) / d_period
-    return {"fastk_rsi": [v if i >= ready else NAN for i, v in enumerate(fastk)], "fastd_rsi": fastd}
+def rsi(c, n: int = 14) -> dict[str, np.ndarray]:
+    change = np.diff(c, prepend=NAN)
+    g, d = _wilder_mean(np.maximum(change, 0.0), n), _wilder_mean(np.maximum(-change, 0.0), n)
+    return {"rsi": _from_row(_ratio(100.0 * g, g + d), n), "cmo": _from_row(_ratio(100.0 * (g - d), g + d), n)}
 
 
-def macd(c, fast: int = 12, slow: int = 26, signal: int = 9) -> dict[str, list[float]]:
-    size = len(c)
+def stoch_rsi(r: np.ndarray, n: int = 14, k_period: int = 5, d_period: int = 3) -> dict[str, np.ndarray]:
+    """From the relative strength ``r`` over ``n`` rows."""
+    fastk, fastd = np.full(len(r), NAN), np.full(len(r), NAN)
+    first_k = n + k_period - 1
+    ready = first_k + d_period - 1
+    if len(r) > first_k:
+        window = np.lib.stride_tricks.sliding_window_view(r[n:], k_period)
+        low, high = window.min(axis=1), window.max(axis=1)
+        # Without a price change the strength differs by rounding only.
+        spread = np.where(high - low > 1e-9, high - low, 0.0)
+        fastk[first_k:] = _ratio(100.0 * (r[first_k:] - low), spread)
+    if len(r) > ready:
+        fastd[ready:] = np.lib.stride_tricks.sliding_window_view(fastk[first_k:], d_period).mean(axis=1)
+    return {"fastk_rsi": _from_row(fastk, ready), "fastd_rsi": fastd}
+
+
+def macd(c, fast: int = 12, slow: int = 26, signal: int = 9) -> dict[str, np.ndarray]:
     seed = slow - 1
     ready = seed + signal - 1
-    out: dict[str, list[float]] = {}
+    out: dict[str, np.ndarray] = {}
     for suffix, k_fast, k_slow in (("", 2.0 / (fast + 1), 2.0 / (slow + 1)), ("_fix", 0.15, 0.075)):
-        e_slow = _ema(c, k_slow, seed, 0)
-        e_fast = _ema(c, k_fast, seed, seed - fast + 1)
-        line = [e_fast[i] - e_slow[i] if i >= seed else NAN for i in range(size)]
+        line = _ema(c, k_fast, seed, seed - fast + 1) - _ema(c, k_slow, seed, 0)
         sig = _ema(line, 2.0 / (signal + 1), ready, seed)
-        out["macd" + suffix] = [line[i] if i >= ready else NAN for i in range(size)]
+        out["macd" + suffix] = _from_row(line, ready)
         out["macdsignal" + suffix] = sig
-        out["macdhist" + suffix] = [line[i] - sig[i] if i >= ready else NAN for i in range(size)]
+        out["macdhist" + suffix] = line - sig
     return out
 
 
-def trix(c, n: int = 30) -> dict[str, list[float]]:
+def trix(c, n: int = 30) -> dict[str, np.ndarray]:
     k = 2.0 / (n + 1)
-    e1 = _ema(c, k, n - 1, 0)
-    e2 = _ema(e1, k, 2 * (n - 1), n - 1)
-    e3 = _ema(e2, k, 3 * (n - 1), 2 * (n - 1))
-    out = [NAN] * len(c)
-    for i in range(3 * (n - 1) + 1, len(c)):
-        out[i] = _div0(100.0 * (e3[i] - e3[i - 1]), e3[i - 1])
-    return {"trix": out}
+    e = c
+    for i in range(3):
+        e = _ema(e, k, (i + 1) * (n - 1), i * (n - 1))
+    out = np.full(len(c), NAN)
+    out[1:] = _ratio(100.0 * np.diff(e), e[:-1])
+    return {"trix": _from_row(out, 3 * (n - 1) + 1)}
 
 
-def atr(h, l, c, n: int = 14) -> dict[str, list[float]]:
+def atr(h, l, c, n: int = 14) -> dict[str, np.ndarray]:
     a = _wilder_mean(_true_range(h, l, c), n)
-    natr = [_div0(100.0 * a[i], c[i]) if i >= n else NAN for i in range(len(c))]
-    return {"atr": a, "natr": natr}
+    return {"atr": a, "natr": _from_row(_ratio(100.0 * a, c), n)}
 
 
-def adosc(h, l, c, v, fast: int = 3, slow: int = 10) -> dict[str, list[float]]:
-    size = len(c)
-    out = [NAN] * size
-    total = 0.0
-    e_fast = e_slow = 0.0
-    kf, ks = 2.0 / (fast + 1), 2.0 / (slow + 1)
-    for i in range(size):
-        vol = 0.0 if v[i] is None or v[i] != v[i] else v[i]
-        rng = h[i] - l[i]
-        total += 0.0 if rng == 0 else vol * ((c[i] - l[i]) - (h[i] - c[i])) / rng
-        if i == 0:
-            e_fast = e_slow = total
-        else:
-            e_fast += kf * (total - e_fast)
-            e_slow += ks * (total - e_slow)
-        if i >= slow - 1:
-            out[i] = e_fast - e_slow
-    return {"adosc": out}
-
-
-def hilbert(c) -> dict[str, list[float]]:
+def adosc(h, l, c, v, fast: int = 3, slow: int = 10) -> dict[str, np.ndarray]:
+    flow = np.cumsum(_ratio(np.nan_to_num(v) * ((c - l) - (h - c)), h - l))
+    return {"adosc": _from_row(_ema(flow, 2.0 / (fast + 1), 0, 0) - _ema(flow, 2.0 / (slow + 1), 0, 0), slow - 1)}
+
+
+def _cycle_sums(smooth: np.ndarray, c: np.ndarray, cycles: np.ndarray) -> tuple[list[float], list[float], list[float]]:
+    """Sine and cosine sums of ``smooth`` and the mean close, each over the row's own cycle length."""
+    real, imag, mean = (np.zeros(len(c)) for _ in range(3))
+    for cycle in np.unique(cycles[cycles > 0]).tolist():
+        rows = np.flatnonzero(cycles == cycle)
+        for k in range(cycle):
+            back = rows - k
+            angle = 2.0 * math.pi * k / cycle
+            past = np.where(back >= 0, smooth[back], 0.0)
+            real[rows] += math.sin(angle) * past
+            imag[rows] += math.cos(angle) * past
+            mean[rows] += np.where(back >= 0, c[back], 0.0)
+        mean[rows] /= cycle
+    return real.tolist(), imag.tolist(), mean.tolist()
+
+
+def hilbert(c) -> dict[str, np.ndarray]:
     """Ehlers' Hilbert-transform cycle measures.
 
     The 4-3-2-1 weighted price is detrended by the Hilbert filter, the
@@ -240,12 +235,15 @@ def hilbert(c) -> dict[str, list[float]]:
     size = len(c)
     a, b = 0.0962, 0.5769
     rad2deg = 180.0 / math.pi
-    out = {name: [NAN] * size for name in FAMILIES["hilbert"]}
-    out["ht_trendmod"] = [0.0] * size
+    out = {name: np.full(size, NAN) for name in FAMILIES["hilbert"]}
+    out["ht_trendmod"] = np.zeros(size)
     start, period_ready, phase_ready = 12, 32, 63
     if size <= start:
         return out
-    smooth = [0.0] * size
+    weighted = np.zeros(size)
+    weighted[start:] = (4 * c[start:] + 3 * c[start - 1:-1] + 2 * c[start - 2:-2] + c[start - 3:-3]) / 10.0
+    smooth = weighted.tolist()
+    periods = [0.0] * size
     det = [0.0] * size
     q1 = [0.0] * size
     i1 = [0.0] * size
@@ -265,7 +263,6 @@ def hilbert(c) -> dict[str, list[float]]:
 
     for i in range(start, size):
         gain = 0.075 * period + 0.54
-        smooth[i] = (4 * c[i] + 3 * c[i - 1] + 2 * c[i - 2] + c[i - 3]) / 10.0
         det[i] = h_at(smooth, i, gain)
         q1[i] = h_at(det, i, gain)
         i1[i] = det[i - 3] if i - 3 >= start else 0.0
@@ -284,15 +281,11 @@ def hilbert(c) -> dict[str, list[float]]:
         period = min(max(period, 6.0), 50.0)
         period = 0.2 * period + 0.8 * previous
         smooth_period = 0.33 * period + 0.67 * smooth_period
+        periods[i] = smooth_period
 
-        cycle = int(smooth_period + 0.5)
-        real_part = imag_part = 0.0
-        for k in range(cycle):
-            if i - k < start:
-                break
-            angle = 2.0 * math.pi * k / cycle
-            real_part += math.sin(angle) * smooth[i - k]
-            imag_part += math.cos(angle) * smooth[i - k]
+    reals, imags, means = _cycle_sums(weighted, c, (np.array(periods) + 0.5).astype(int))
+    for i in range(start, size):
+        smooth_period, real_part, imag_part, mean_close = periods[i], reals[i], imags[i], means[i]
         prev_phase = dc_phase
         if abs(imag_part) > 0.0:
             dc_phase = math.atan(real_part / imag_part) * rad2deg
@@ -322,35 +315,38 @@ def hilbert(c) -> dict[str, list[float]]:
         step = dc_phase - prev_phase
         if smooth_period != 0 and 0.67 * 360.0 / smooth_period < step < 1.5 * 360.0 / smooth_period:
             trend = 0
-        mean_close = sum(c[max(0, i - cycle + 1):i + 1]) / cycle if cycle > 0 else 0.0
         trendline = (4 * mean_close + 3 * trend1 + 2 * trend2 + trend3) / 10.0
         trend3, trend2, trend1 = trend2, trend1, mean_close
         if trendline != 0 and abs((smooth[i] - trendline) / trendline) >= 0.015:
             trend = 1
 
-        if i >= period_ready:
-            out["ht_dcperiod"][i] = smooth_period
-            out["ht_phasor_inphase"][i] = i1[i]
-            out["ht_phasor_quadrature"][i] = q1[i]
         if i >= phase_ready:
             out["ht_dcphase"][i] = dc_phase
             out["ht_sine_sine"][i] = sine
             out["ht_sine_leadsine"][i] = lead
             out["ht_trendmod"][i] = float(trend)
+    for name, values in (("ht_dcperiod", periods), ("ht_phasor_inphase", i1), ("ht_phasor_quadrature", q1)):
+        out[name][period_ready:] = values[period_ready:]
     return out
 
 
-_KERNELS = {
-    "directional": lambda d: directional(d["high"], d["low"], d["close"]),
-    "adx": lambda d: adx(d["high"], d["low"], d["close"]),
-    "rsi": lambda d: rsi(d["close"]),
-    "stoch_rsi": lambda d: stoch_rsi(d["close"]),
-    "macd": lambda d: macd(d["close"]),
-    "trix": lambda d: trix(d["close"]),
-    "atr": lambda d: atr(d["high"], d["low"], d["close"]),
-    "adosc": lambda d: adosc(d["high"], d["low"], d["close"], d["volume"]),
-    "hilbert": lambda d: hilbert(d["close"]),
-}
+def _evaluate(d: dict[str, np.ndarray], families: list[str]) -> dict[str, np.ndarray]:
+    """Columns of the requested families; series that two of them need are computed once."""
+    wanted = set(families)
+    moves = directional(d["high"], d["low"], d["close"]) if wanted & {"directional", "adx"} else {}
+    strength = rsi(d["close"]) if wanted & {"rsi", "stoch_rsi"} else {}
+    kernels = {
+        "directional": lambda: moves,
+        "adx": lambda: adx(moves),
+        "rsi": lambda: strength,
+        "stoch_rsi": lambda: stoch_rsi(strength["rsi"]),
+        "macd": lambda: macd(d["close"]),
+        "trix": lambda: trix(d["close"]),
+        "atr": lambda: atr(d["high"], d["low"], d["close"]),
+        "adosc": lambda: adosc(d["high"], d["low"], d["close"], d["volume"]),
+        "hilbert": lambda: hilbert(d["close"]),
+    }
+    return {name: values for family in families for name, values in kernels[family]().items()}
 
 
 def output_fields(families: list[str]) -> list[StructField]:
@@ -383,12 +379,10 @@ def recurrent_indicators(bars: DataFrame, families: list[str], key: str = "ticke
 
     def compute(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
-        data = {c: pdf[c].astype("float64").tolist() for c in needed}
+        data = {c: pdf[c].to_numpy("float64", na_value=NAN) for c in needed}
         result = {c: pdf[c] for c in carried}
-        for fam in families:
-            for name, values in _KERNELS[fam](data).items():
-                arr = np.asarray(values, dtype="float64")
-                result[name] = pd.array(np.round(arr), dtype="Int32") if name in INTEGER_COLUMNS else arr
+        for name, values in _evaluate(data, families).items():
+            result[name] = pd.array(np.round(values), dtype="Int32") if name in INTEGER_COLUMNS else values
         return pd.DataFrame(result, columns=names)
 
     return source.groupBy(key).applyInPandas(compute, schema)
