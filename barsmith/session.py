@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
-# broadcast conversion, partition coalescing, skew-join splitting) and
-# zstd-compressed Parquet output.
+# broadcast conversion, partition coalescing, skew-join splitting),
+# zstd-compressed Parquet output, and Python batches that stay small when rows
+# hold whole texts.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
