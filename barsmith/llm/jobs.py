@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barsmith.llm import exact_duplicates as exact
 from barsmith.llm import near_duplicates as near
 from barsmith.llm import fuzzy_lines, language_id, main_text, packing, quality, secrets, sentence_pieces
+from barsmith.llm.tables import written
 from barsmith.session import work_dir
 
 
@@ -90,7 +91,9 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = sentence_pieces.load(tokenizer_file("piece_bpe_32k.model"))
     text = F.coalesce("text", F.lit(""))
     docs = documents(spark, data_dir).select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, vocabulary), vocabulary)
+    # Written in between, so that a task runs one Python worker at a time and not two.
+    encoded = written(sentence_pieces.encode(docs, vocabulary), "piece_ids")
+    decoded = sentence_pieces.decode(encoded, vocabulary)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", (F.xxhash64("text") == F.col("text_hash")).alias("same_text"))
 
 

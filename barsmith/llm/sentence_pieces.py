@@ -21,6 +21,8 @@ from barsmith.llm.word_ids import WordIds
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
+# Distinct words that a worker remembers, besides its copy of the trie.
+KNOWN_WORDS = 400_000
 _UNIT = re.compile(" *[^ ]+| +")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
@@ -120,7 +122,7 @@ class Segmenter:
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
-        self.words = WordIds(lambda w: self.segment((MARKER + w.replace(" ", MARKER)).encode("utf-8", "replace")))
+        self.words = WordIds(lambda w: self.segment((MARKER + w.replace(" ", MARKER)).encode("utf-8", "replace")), KNOWN_WORDS)
         self.by_word = not any(b.lstrip(b" ").count(b" ") for b in vocabulary.bytes_of)
 
     def segment(self, data: bytes) -> list[int]:
