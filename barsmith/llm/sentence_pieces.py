@@ -21,8 +21,6 @@ from barsmith.llm.word_ids import WordIds
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
-# Distinct words that a worker remembers, besides its copy of the trie.
-KNOWN_WORDS = 400_000
 _UNIT = re.compile(" *[^ ]+| +")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
@@ -96,7 +94,8 @@ def build(pieces: list[str], scores: list[float], plain: list[bool]) -> Vocabula
             place[children[node][c]] = target
             queue.append(children[node][c])
         used = max(used, at + int(labels[-1]) + 1)
-    base, check, piece = (x[: used + 1] for x in (base, check, piece))
+    # Room for every byte after the last state, so that a step needs no bound check.
+    base, check, piece = (x[: used + 258] for x in (base, check, piece))
     lowest = min((s for s, p in zip(scores, plain) if p), default=0.0)
     return Vocabulary(base, check, piece, list(scores), bytes_of, byte_ids, lowest - UNKNOWN_PENALTY)
 
@@ -122,13 +121,15 @@ class Segmenter:
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
-        self.words = WordIds(lambda w: self.segment((MARKER + w.replace(" ", MARKER)).encode("utf-8", "replace")), KNOWN_WORDS)
+        # Bytes of the longest piece, whose markers take three bytes for a space's one.
+        self.longest = max((len(b) + 2 * b.count(b" ") for b in vocabulary.bytes_of), default=0)
+        self.words = WordIds(lambda w: self.segment((MARKER + w.replace(" ", MARKER)).encode("utf-8", "replace")))
         self.by_word = not any(b.lstrip(b" ").count(b" ") for b in vocabulary.bytes_of)
 
     def segment(self, data: bytes) -> list[int]:
         """Viterbi over UTF-8 bytes; an unknown character is spelled in byte pieces."""
         base, check, piece, scores, _, byte_ids, unknown = self.v
-        n, size = len(data), len(check)
+        n = len(data)
         best, came, via = [0.0] + [-1e300] * n, [0] * (n + 1), [-1] * (n + 1)
         for start in range(n):
             c = data[start]
@@ -137,9 +138,9 @@ class Segmenter:
             score = best[start]
             char_end = start + (1 if c < 0x80 else 2 if c < 0xE0 else 3 if c < 0xF0 else 4)
             state, at, has_char = 0, start, False
-            while at < n:
-                target = base[state] + data[at] + 1
-                if target >= size or check[target] != state:
+            for byte in data[start : start + self.longest]:
+                target = base[state] + byte + 1
+                if check[target] != state:
                     break
                 state = target
                 at += 1
@@ -148,7 +149,8 @@ class Segmenter:
                     total = score + scores[found]
                     if total > best[at]:
                         best[at], came[at], via[at] = total, start, found
-                    has_char |= at == char_end
+                    if at == char_end:
+                        has_char = True
             if not has_char and score + unknown > best[char_end]:
                 best[char_end], came[char_end], via[char_end] = score + unknown, start, -1
         out, at = [], n

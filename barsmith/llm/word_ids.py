@@ -18,10 +18,9 @@ MOST_WORDS = 1_200_000
 class WordIds(dict):
     """Word -> row of a flat id table; unknown words are encoded on first sight."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], most_words: int = MOST_WORDS):
+    def __init__(self, encode: Callable[[str], Sequence[int]]):
         super().__init__()
         self.encode = encode
-        self.most_words = most_words
         self._ids = np.empty(1 << 16, dtype=np.int32)
         self._ends = np.zeros(1 << 14, dtype=np.int64)
 
@@ -40,7 +39,7 @@ class WordIds(dict):
 
     def ids(self, words: Sequence[str]) -> np.ndarray:
         """Ids of all words, one after the other."""
-        if len(self) > self.most_words:
+        if len(self) > MOST_WORDS:
             self.clear()
         rows = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
         starts = self._ends[rows]
