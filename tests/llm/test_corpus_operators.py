@@ -197,6 +197,22 @@ def test_repeated_lines(spark):
     assert found[2].split("\n")[0] == "own two" and "LINE" not in found[2]
 
 
+def test_edited_lines_of_any_length_are_found(spark):
+    """Invented lines, each with a copy in which as many words differ as the similarity allows."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for n in (8, 10, 15, 20, 40, 100):
+        for _ in range(50):
+            words = [f"w{i}" for i in rng.choice(100_000, n, replace=False)]
+            edited = list(words)
+            for at in rng.choice(n, n // 5, replace=False):
+                edited[at] = f"new{at}"
+            rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(edited))]
+    groups = {r.node: r.component for r in fuzzy_lines.line_groups(spark.createDataFrame(rows, "node long, line string")).collect()}
+    assert all(groups[i] == i - i % 2 for i in groups)
+    assert len(groups) >= 0.99 * len(rows)
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("doc_id < 0").select(*docs.columns)
     assert near_duplicates.near_duplicates(none).count() == 0
