@@ -3,15 +3,16 @@
 1. Every document becomes its set of distinct five-word shingles.  Documents
    with equal sets form a class, and one representative takes part from here.
 2. Universal hash functions give minima of the set; runs of minima are bands.
-   Two sets of similarity 0.85 share at least one of 21 bands with a chance of
-   0.99995.
+   Two sets of the wanted similarity share at least one band with a chance of
+   0.99995: at 0.85 there are 21 bands of 6 minima, at 0.80 25 bands of 5.
 3. Candidates pass a comparison of signatures and are confirmed on full sets;
    ``links`` finds the groups without expanding buckets into all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,8 @@ from barsmith.llm.links import linked_components
 from barsmith.llm.tables import join_hot, only_ids, without_ids, written
 from barsmith.llm.words import mix, shingle_sets, text_blocks
 
-BANDS, ROWS = 21, 6
 MINIMA = 128
+MOST_ROWS, MOST_MISSED = 6, 0.00005
 LINK_PERCENT = 85
 # Signature agreement of 128 minima cut to 4 bits strays by 0.034 from the true
 # similarity (one standard deviation); the margin is 4.5 of these.
@@ -32,7 +33,7 @@ SIGNATURE_MARGIN = 0.15
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RANDOM.integers(0, 1 << 63, MINIMA, dtype=np.uint64)
-_BAND_FACTORS = _RANDOM.integers(0, 1 << 63, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_FACTORS = _RANDOM.integers(0, 1 << 63, MOST_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = [f"s{i}" for i in range(MINIMA // 16)]
 
 _SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_hash long, set_sum long, bands array<long>, " + ", ".join(f"{s} long" for s in _SKETCH)
@@ -46,7 +47,19 @@ def _minima(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out >> np.uint64(32)
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and minima in each: the longest bands that miss few enough pairs of that similarity."""
+    missed = lambda rows: (1 - (percent / 100) ** rows) ** (MINIMA // rows)
+    rows = next((r for r in range(MOST_ROWS, 1, -1) if missed(r) <= MOST_MISSED), 1)
+    return MINIMA // rows, rows
+
+
+def _signatures(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    n_bands, rows = band_shape(percent)
+    return lambda batches: _signed(batches, n_bands, rows)
+
+
+def _signed(batches: Iterator[pd.DataFrame], n_bands: int, rows: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         ids = batch["doc_id"]
         for first, texts in text_blocks(batch["text"].tolist(), 1 << 19):
@@ -67,11 +80,11 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         word |= (minima[16 * i + j] & np.uint64(15)) << np.uint64(4 * j)
                     columns[name][full] = word.view(np.int64)
                 keys = np.stack([
-                    mix((minima[ROWS * b : ROWS * b + ROWS] * _BAND_FACTORS[:, None]).sum(axis=0, dtype=np.uint64) + np.uint64(b))
-                    for b in range(BANDS)
+                    mix((minima[rows * b : rows * b + rows] * _BAND_FACTORS[:rows, None]).sum(axis=0, dtype=np.uint64) + np.uint64(b))
+                    for b in range(n_bands)
                 ], axis=1).view(np.int64)
-                for at, row in zip(full, keys):
-                    bands[at] = row
+                for at, key in zip(full, keys):
+                    bands[at] = key
             yield out.assign(**{c: columns[c] for c in ("set_hash", "set_sum")}, bands=bands, **{s: columns[s] for s in _SKETCH})
 
 
@@ -85,13 +98,13 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
-def _look_alike(left: str, right: str) -> Column:
+def _look_alike(left: str, right: str, percent: int) -> Column:
     """Whether two sketches leave the wanted similarity possible."""
     differing = " + ".join(
         f"bit_count((x | shiftright(x, 1) | shiftright(x, 2) | shiftright(x, 3)) & 1229782938247303441L)".replace("x", f"({left}{s} ^ {right}{s})")
         for s in _SKETCH
     )
-    most = int(MINIMA * (1 - (LINK_PERCENT / 100 - SIGNATURE_MARGIN)) * 15 / 16)
+    most = int(MINIMA * (1 - (percent / 100 - SIGNATURE_MARGIN)) * 15 / 16)
     return F.expr(f"{differing} <= {most}")
 
 
@@ -101,18 +114,18 @@ def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return written(wanted.mapInPandas(_sets, "node long, shingles array<long>"), "shingle_sets")
 
 
-def _same_enough(left: str, right: str) -> Column:
+def _same_enough(left: str, right: str, percent: int) -> Column:
     """Whether two full sets reach the similarity; sizes too different cannot."""
     common = f"size(array_intersect({left}shingles, {right}shingles))"
     sizes = f"size({left}shingles), size({right}shingles)"
     return F.expr(
-        f"least({sizes}) * 100 >= greatest({sizes}) * {LINK_PERCENT}"
-        f" AND {common} * {100 + LINK_PERCENT} >= (size({left}shingles) + size({right}shingles)) * {LINK_PERCENT}"
+        f"least({sizes}) * 100 >= greatest({sizes}) * {percent}"
+        f" AND {common} * {100 + percent} >= (size({left}shingles) + size({right}shingles)) * {percent}"
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Connected group of every document under links of similarity 0.85 or more.
+def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
+    """Connected group of every document under links of a similarity of ``percent`` or more.
 
     Reads ``doc_id`` and ``text`` and returns one row per input row: doc_id,
     n_shingles, component_id (smallest doc_id of the group), kept.  Texts that
@@ -122,7 +135,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = written(docs.mapInPandas(_signatures, _SIGNATURE_SCHEMA), "signatures")
+    signed = written(docs.mapInPandas(_signatures(percent), _SIGNATURE_SCHEMA), "signatures")
     same_set = ["n_shingles", "set_hash", "set_sum"]
     classes = written(
         signed.filter("n_shingles > 0").groupBy(*same_set)
@@ -131,8 +144,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     members = classes.filter("node IS NOT NULL")
     found = linked_components(
-        members.select("node", F.explode("bands").alias("bucket")), members.select("node", *_SKETCH), _look_alike,
-        lambda nodes: _sets_of(docs, nodes), _same_enough,
+        members.select("node", F.explode("bands").alias("bucket")), members.select("node", *_SKETCH), partial(_look_alike, percent=percent),
+        lambda nodes: _sets_of(docs, nodes), partial(_same_enough, percent=percent),
     )
 
     grouped = classes.select(*same_set, "node").join(found, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))
@@ -142,7 +155,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """``docs`` with the document of the smallest doc_id of every group; other columns pass unread."""
-    dropped = written(near_duplicates(docs).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id"), "near_copies")
+    dropped = written(near_duplicates(docs, percent).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id"), "near_copies")
     return without_ids(docs, dropped, "doc_id")

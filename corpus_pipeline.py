@@ -16,6 +16,8 @@ from barsmith.session import work_dir
 
 # With a lower mean probability a document counts as being in no known language.
 LEAST_LANGUAGE_SCORE = 0.3
+# Documents with this share of their shingles in common are near copies.
+NEAR_COPY_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, NEAR_COPY_PERCENT)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

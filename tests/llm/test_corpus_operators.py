@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barsmith.llm import exact_duplicates, fingerprints, fuzzy_lines, jobs, language_id, main_text, near_duplicates, packing, quality, secrets, sentence_pieces
 from barsmith.llm.components import components
 from barsmith.session import work_dir
@@ -65,6 +66,20 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_near_copies_at_a_lower_similarity(spark):
+    """Invented words: copies with a similarity of 0.82 are linked at 80 percent and not at 85."""
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(40):
+        words = _words(rng, 104)
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:30], "new", *words[31:70], "new", *words[71:]]))]
+    similar = [len(_shingles(a[1]) & _shingles(b[1])) / len(_shingles(a[1]) | _shingles(b[1])) for a, b in zip(rows[::2], rows[1::2])]
+    assert all(0.80 <= s < 0.85 for s in similar)
+    copies = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.drop_near_duplicates(copies).count() == 80
+    assert {r.doc_id for r in corpus_pipeline.distinct_contents(spark, copies, "").collect()} == set(range(0, 80, 2))
+
+
 def test_exact_duplicates(docs, texts):
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     rows = exact_duplicates.exact_duplicates(docs).collect()
