@@ -26,14 +26,20 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+# A private key runs to its END line.  Without one it runs over header lines and
+# base64 text; line breaks may be escaped, as in JSON.
+_KEY_BREAK = r"(?:\s|\\[nr])*+"
+_KEY_TEXT = rf"(?:{_KEY_BREAK}(?:[A-Za-z]+-[A-Za-z]+:\x20[^\r\n\\]*+|[A-Za-z0-9+/=]{{20,}}+|[A-Za-z0-9+/=]++(?=[\x20\t]*(?:[\r\n\\\"']|\z))))*+"
+_PRIVATE_KEY = rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{{0,20}}PRIVATE KEY-----|{_KEY_TEXT})"
+
 # The order settles which of two kinds comes first at the same start.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
 )
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 MASK = "[secret]"
 
 _FINDINGS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"

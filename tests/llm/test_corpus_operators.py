@@ -111,6 +111,25 @@ def test_secrets_positions_ledger_and_mask(spark):
     assert masked == {1: "\U0001f600 [secret] end", 2: "\U0001f600 [secret] end", 3: "api_key: x1", 4: "[secret] and [secret]", 5: None}
 
 
+def test_no_text_of_a_private_key_is_left(spark):
+    # Invented keys: random letters that open nothing.
+    rng = np.random.default_rng(2)
+    body = ["".join(rng.choice(list("ABCDEFGHabcdefgh0123+/"), 64)) for _ in range(400)] + ["Qx7=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = "\n".join(body)
+    texts = [
+        (f"a\n{begin}\n{lines}\n{end}\nsome text", "a\n[secret]\nsome text"),
+        (f"a\n{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{lines}\n{end} b", "a\n[secret] b"),
+        (f"a\r\n{begin}\r\n" + "\r\n".join(body) + "\r\nsome text", "a\r\n[secret]\r\nsome text"),
+        (f"{begin}\n{lines}", "[secret]"),
+        ('{"k": "' + begin + "\\n" + "\\n".join(body) + '\\n"}', '{"k": "[secret]\\n"}'),
+        (f"{begin}\n{lines}\nsome text\n{begin}\n{lines}\n{end}", "[secret]\nsome text\n[secret]"),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs, work_dir(spark, "ledger")).collect()}
+    assert masked == {i: m for i, (_, m) in enumerate(texts)}
+
+
 def test_rest_of_a_stream_is_cut_at_powers_of_two():
     assert packing.powers_of_two(10, 10, 256) == []
     assert packing.powers_of_two(0, 256, 256) == [256] and packing.powers_of_two(5, 105, 100) == [105]
