@@ -26,6 +26,8 @@ _SPACE = re.compile(r"\s+")
 
 # Elements whose text is never shown as text.
 UNSHOWN = {"script", "style", "noscript", "template", "svg", "title", "iframe", "object", "textarea", "select", "button", "canvas", "math"}
+# Elements whose contents are no markup: only their own closing tag ends them.
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "textarea", "title")}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp",
@@ -94,7 +96,7 @@ def blocks(page: str) -> list[Block]:
             parts.clear()
         linked = 0
 
-    for m in _TOKEN.finditer(page):
+    while m := _TOKEN.search(page, at):
         if not hidden and m.start() > at:
             parts.append(page[at : m.start()])
             linked += (m.start() - at) * bool(in_link)
@@ -102,6 +104,12 @@ def blocks(page: str) -> list[Block]:
         tag = (m[2] or "").lower()
         if not tag:
             continue
+        if tag in RAW_END and not m[1] and not m[3].endswith("/"):
+            if not hidden:
+                close_block()
+            end = RAW_END[tag].search(page, at)
+            at = end.end() if end else len(page)
+            continue
         if hidden:
             if m[1] and tag == hidden:
                 hidden = ""

@@ -222,6 +222,11 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav><a>x</a></nav>") == ""
 
 
+def test_main_text_after_a_script_with_a_less_than_sign():
+    page = "<script>for(i=0;i<n;i++){f(i)}</script><article><p>The text.</p></article><script>if(a<b)g()</script><noscript><style>a<b</style></noscript><main>More.</main>"
+    assert main_text.main_text(page) == "The text.\n\nMore."
+
+
 def test_repeated_lines(spark):
     long = " ".join(f"word{i}" for i in range(200))
     rows = [(1, f"Shared line here\nown one\n\n{long}"), (2, f"own two\n shared LINE here\n{long} extra"), (3, None), (4, ""), (5, "Shared line here")]
