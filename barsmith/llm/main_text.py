@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Class words that tell what is beside an element's text, not what it is.
+_BESIDE = re.compile(r"\b(?:has|with|no|without)[-_]+[\w-]+", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 
@@ -43,6 +45,7 @@ BOILERPLATE_NAMES = {
     "notification", "pagination", "popup", "promo", "promoted", "recommended", "related", "replies", "reply", "respond", "search", "share", "sharing", "sidebar", "signup",
     "social", "sponsor", "sponsored", "subscribe", "tags", "toolbar", "widget",
 }
+COMMENT_NAMES = {"comment", "comments", "discussion", "disqus", "replies", "reply", "respond"}
 CONTENT_NAMES = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 # Capacities, in units of evidence.
 STRONG, MEDIUM, WEAK, TIE = 8.0, 3.0, 0.7, 0.9
@@ -59,31 +62,65 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     number: int
-    content: float
-    boilerplate: float
+    parent: int
+    names: set[str]
+
+
+def _names(attributes: str) -> set[str]:
+    """Words of the class, id and role attributes, in lower case."""
+    values = (_BESIDE.sub(" ", m[1] or m[2] or m[3] or "") for m in _NAMES.finditer(attributes)) if attributes else ()
+    return {p.lower() for v in values for p in _PART.findall(v)}
+
 
+def _around(elements: list[_Element], sizes: list[int], tag: str) -> set[int]:
+    """The element of that tag with the most text, and all elements that contain it."""
+    sizes = list(sizes)
+    for e in reversed(elements[1:]):
+        sizes[e.parent] += sizes[e.number]
+    at = max((e.number for e in elements if e.tag == tag and not e.names & BOILERPLATE_NAMES), key=lambda i: sizes[i], default=0)
+    found = set()
+    while at:
+        found.add(at)
+        at = elements[at].parent
+    return found
 
-def _evidence(tag: str, attributes: str, parent: _Element) -> tuple[float, float]:
-    """What an element says about all text inside it; the innermost clear word counts."""
-    names = {p.lower() for m in _NAMES.finditer(attributes) for p in _PART.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
-    in_article = parent.content >= STRONG
-    if names & BOILERPLATE_NAMES and not (in_article and tag in ("h1", "header")) or tag in BOILERPLATE_TAGS and not (tag == "header" and in_article):
-        return 0.0, STRONG
-    if parent.boilerplate >= STRONG:
-        return parent.content, parent.boilerplate
-    if tag in CONTENT_TAGS:
-        return STRONG, 0.0
-    if names & CONTENT_NAMES and tag != "body":
-        return max(parent.content, MEDIUM), 0.0
-    return parent.content, parent.boilerplate
+
+def _evidence(elements: list[_Element], sizes: list[int]) -> list[tuple[float, float]]:
+    """What each element says about all text inside it; the innermost clear word counts.
+
+    A wrapper of the page's article or main element is no boilerplate, whatever
+    its name, unless it holds comments or stands aside.
+    """
+    around_article, around_main = _around(elements, sizes, "article"), _around(elements, sizes, "main")
+    out = [(0.0, 0.0)]
+    for tag, number, parent, names in elements[1:]:
+        content, boilerplate = out[parent]
+        in_article = content >= STRONG
+        named, tagged = names & BOILERPLATE_NAMES, tag in BOILERPLATE_TAGS
+        if tag in ("html", "body") or number in around_main:
+            named, tagged = set(), tagged and tag != "form"
+        elif number in around_article:
+            named, tagged = named & COMMENT_NAMES, tagged and tag != "form"
+        if named and not (in_article and tag in ("h1", "header")) or tagged and not (tag == "header" and in_article):
+            out.append((0.0, STRONG))
+        elif boilerplate >= STRONG:
+            out.append((content, boilerplate))
+        elif tag in CONTENT_TAGS:
+            out.append((STRONG, 0.0))
+        elif names & CONTENT_NAMES and tag != "body":
+            out.append((max(content, MEDIUM), 0.0))
+        else:
+            out.append((content, boilerplate))
+    return out
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks in page order; white space inside a block is one space."""
-    stack = [_Element("", 0, 0.0, 0.0)]
-    out: list[Block] = []
+    stack = [_Element("", 0, 0, set())]
+    elements = list(stack)
+    found: list[tuple[str, int, tuple[int, ...], int]] = []
     parts: list[str] = []
-    linked = at = count = in_link = 0
+    linked = at = in_link = 0
     hidden = ""
 
     def close_block() -> None:
@@ -91,8 +128,7 @@ def blocks(page: str) -> list[Block]:
         if parts:
             text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
             if text:
-                top = stack[-1]
-                out.append(Block(text, linked, tuple(e.number for e in stack if e.tag not in INLINE), top.content, top.boilerplate))
+                found.append((text, linked, tuple(e.number for e in stack if e.tag not in INLINE), stack[-1].number))
             parts.clear()
         linked = 0
 
@@ -130,14 +166,18 @@ def blocks(page: str) -> list[Block]:
                 open_at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag not in INLINE), 0)
                 if stack[open_at].tag == tag:
                     del stack[open_at:]
-            count += 1
-            stack.append(_Element(tag, count, *_evidence(tag, m[3], stack[-1])))
+            elements.append(_Element(tag, len(elements), stack[-1].number, _names(m[3])))
+            stack.append(elements[-1])
         if tag == "a":
             in_link = not m[1]
     if not hidden:
         parts.append(page[at:])
     close_block()
-    return out
+    sizes = [0] * len(elements)
+    for text, _, _, number in found:
+        sizes[number] += len(text)
+    evidence = _evidence(elements, sizes)
+    return [Block(text, linked, path, *evidence[number]) for text, linked, path, number in found]
 
 
 def _costs(block: Block) -> tuple[float, float]:

@@ -227,6 +227,14 @@ def test_main_text_after_a_script_with_a_less_than_sign():
     assert main_text.main_text(page) == "The text.\n\nMore."
 
 
+@pytest.mark.parametrize("wrapper", ['body class="has-sidebar"', 'body class="sidebar"', 'div class="page with-comments"', 'div class="layout sidebar"', "form"])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_main_text_inside_a_wrapper_named_after_its_surroundings(wrapper, tag):
+    comments = '<section class="comments"><article><p>A reply, with a full stop.</p></article></section>'
+    page = f"<{wrapper}><{tag}><p>The text of the page is longer than a reply.</p></{tag}>{comments}<aside><p>Related.</p></aside></{wrapper.split()[0]}>"
+    assert main_text.main_text(page) == "The text of the page is longer than a reply."
+
+
 def test_repeated_lines(spark):
     long = " ".join(f"word{i}" for i in range(200))
     rows = [(1, f"Shared line here\nown one\n\n{long}"), (2, f"own two\n shared LINE here\n{long} extra"), (3, None), (4, ""), (5, "Shared line here")]
