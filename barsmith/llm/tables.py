@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.session import work_dir
@@ -85,3 +85,20 @@ def one_row_per_key(df: DataFrame, key: str, value: str, repeated: DataFrame) ->
     rows = with_maybe(df, repeated, F.col(key), "_again")
     merged = rows.filter("_again").groupBy(key).agg(F.first(value).alias(value))
     return rows.filter("NOT _again").select(key, value).unionByName(merged)
+
+
+def ranked(rows: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0, and the group's ``size``.
+
+    Rows are sorted by range over all partitions, so a large group is spread
+    over many; a position is the row's place in its partition plus the group's
+    rows in earlier ones.
+    """
+    keys = [*groups, *order]
+    placed = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
+    placed = written(placed.withColumn("_range", F.shiftright("_place", 33)), "ranked")
+    parts = placed.groupBy(*groups, "_range").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    group = Window.partitionBy(*groups)
+    before = F.sum("_rows").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select(*groups, "_range", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_rows").over(group).alias("size"))
+    return placed.join(parts, [*groups, "_range"]).withColumn("position", F.col("_place") + F.col("_shift")).drop("_place", "_range", "_shift")
