@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm import exact_duplicates as exact
 from barsmith.llm import near_duplicates as near
-from barsmith.llm import fuzzy_lines, language_id, main_text, packing, quality, secrets, sentence_pieces
+from barsmith.llm import fuzzy_lines, katz, language_id, main_text, packing, quality, secrets, sentence_pieces
 from barsmith.llm.tables import written
 from barsmith.session import work_dir
 
@@ -100,3 +100,10 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text after dropping lines that occur, alike or nearly so, elsewhere."""
     return fuzzy_lines.drop_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a language model trained on six sevenths of them."""
+    held_out = _fold(7) == 2
+    scored = katz.score(documents(spark, data_dir).withColumn("learn", ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
