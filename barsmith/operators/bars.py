@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import flag, ratio
-from barsmith.operators.windows import series, trailing
+from barsmith.operators.windows import exact_mean, series, trailing
 
-# Relative differences below this come from the order of summation.
-ROUNDING = 1e-12
 GROWTH_LAGS = (1, 4, 7, 10, 15)
 # Hourly volatility is annualised with 252 trading days of 24 hours.
 ANNUALISATION = 252 * 24
@@ -47,8 +45,8 @@ def base_bar_features(bars: DataFrame) -> DataFrame:
         "*",
         *growth_columns(),
         ratio(F.lead("close", 1).over(w), F.col("close")).alias("growth_future_1h"),
-        F.when(F.count("close").over(trailing(10)) == 10, F.avg("close").over(trailing(10))).alias("sma10"),
-        F.when(F.count("close").over(trailing(20)) == 20, F.avg("close").over(trailing(20))).alias("sma20"),
+        exact_mean("close", 10).alias("sma10"),
+        exact_mean("close", 20).alias("sma20"),
         ratio(F.col("high") - F.col("low"), F.col("close")).alias("high_minus_low_relative"),
     )
     w30 = trailing(30)
@@ -57,7 +55,7 @@ def base_bar_features(bars: DataFrame) -> DataFrame:
         "year", "month", "weekday", "date",
         *[f"growth_{k}h" for k in GROWTH_LAGS],
         "growth_future_1h", "sma10", "sma20",
-        flag(F.col("sma10") - F.col("sma20") > F.col("sma20") * ROUNDING).alias("growing_moving_average"),
+        flag(F.col("sma10") > F.col("sma20")).alias("growing_moving_average"),
         "high_minus_low_relative",
         F.when(
             F.count("growth_1h").over(w30) == 30,
@@ -99,9 +97,8 @@ def trading_calendar(bars: DataFrame) -> DataFrame:
     )
     w = Window.orderBy("date")
     return days.select(
-        "date",
+        "date", "tickers", "bars", "first_ts", "last_ts",
         (F.row_number().over(w) - 1).alias("day_index"),
-        "tickers", "bars", "first_ts", "last_ts",
     )
 
 

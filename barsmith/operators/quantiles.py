@@ -2,14 +2,14 @@
 
 Spark's exact ``percentile`` keeps a value-count map per group and merges
 it in one task, so one large group (every bar, say) lands on one executor.
-Here the values are range-partitioned by (group, value) and sorted inside
-partitions, so even a single group is spread over all partitions.  Each row
-gets its rank from its position in the partition plus the count of that
-group's rows in earlier partitions (a table of partitions x groups), and
-only the two order statistics around each requested position are kept.
-The numbered rows are checkpointed so both uses of them see the same
-partitioning.  Quantiles interpolate linearly between order statistics
-(position p (n - 1), 0-based).
+Here equal values are first merged into one row with their count, so not
+even a group of equal values fills a task.  The distinct values are
+range-partitioned by (group, value); a value covers the ranks that follow
+from the counts before it, in its partition and in earlier ones (a table of
+partitions x groups), and only the two order statistics around each requested
+position are kept.  The partitioned values are checkpointed so both uses of
+them see the same partitioning.  Quantiles interpolate linearly between order
+statistics (position p (n - 1), 0-based).
 """
 
 from __future__ import annotations
@@ -27,13 +27,9 @@ def exact_quantiles(df: DataFrame, value: str, groups: list[str], quantiles: dic
     work_root(spark)
     rows = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (
-        rows.repartitionByRange(partitions, *groups, "_v")
-        .sortWithinPartitions(*groups, "_v")
-        .select(*groups, "_v", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_id"))
-        .checkpoint(eager=True)
-    )
-    blocks = numbered.groupBy("_p", *groups).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    counted = rows.groupBy(*groups, "_v").agg(F.count("*").alias("_n"))
+    values = counted.repartitionByRange(partitions, *groups, "_v").withColumn("_p", F.spark_partition_id()).checkpoint(eager=True)
+    blocks = values.groupBy("_p", *groups).agg(F.sum("_n").alias("_cnt"))
     earlier = Window.partitionBy(*groups).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
     totals = blocks.groupBy(*groups).agg(F.sum("_cnt").alias("n"))
@@ -45,14 +41,16 @@ def exact_quantiles(df: DataFrame, value: str, groups: list[str], quantiles: dic
     ).select(*groups, "n", "t.q", "t.pos")
     wanted = targets.select(*groups, "q", "pos", F.explode(F.array_distinct(F.array(
         F.floor("pos").cast("long"), F.ceil("pos").cast("long")))).alias("_rank"))
-    ranked = numbered.join(blocks.select("_p", *groups, "_first", "_offset"), ["_p", *groups]).select(
-        *groups, "_v", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("_rank")
+    # Which partition holds a wanted rank, then which of its values.
+    wanted = wanted.join(blocks, groups).filter("_rank >= _offset AND _rank < _offset + _cnt")
+    upto = F.sum("_n").over(Window.partitionBy("_p", *groups).orderBy("_v"))
+    picked = values.withColumn("_upto", upto).join(wanted, ["_p", *groups]).filter(
+        "_rank < _offset + _upto AND _rank >= _offset + _upto - _n"
     )
-    picked = ranked.join(wanted, [*groups, "_rank"])
-    values = picked.groupBy(*groups, "q", "pos").agg(
+    bounds = picked.groupBy(*groups, "q", "pos").agg(
         F.min_by("_v", "_rank").alias("_lo"), F.max_by("_v", "_rank").alias("_hi"), F.min("_rank").alias("_r0")
     )
-    interpolated = values.select(
+    interpolated = bounds.select(
         *groups, "q", (F.col("_lo") + (F.col("pos") - F.col("_r0")) * (F.col("_hi") - F.col("_lo"))).alias("_x")
     )
     wide = interpolated.groupBy(*groups).pivot("q", list(quantiles)).agg(F.first("_x"))

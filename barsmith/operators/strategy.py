@@ -40,10 +40,16 @@ def candidate_bars(features: DataFrame, scores: DataFrame) -> DataFrame:
     return scored.withColumn("rank", rank.cast("int"))
 
 
-def evaluation_calendar(features: DataFrame) -> DataFrame:
-    """Test dates numbered 0..N-1; the calendar is one row per test day."""
-    dates = features.filter(F.col("split") == "test").select("date").distinct()
-    return dates.select("date", (F.row_number().over(Window.orderBy("date")) - 1).cast("int").alias("day_index"))
+def evaluation_calendar(candidates: DataFrame) -> DataFrame:
+    """Dates on which a predictor has scored bars, numbered 0..N-1, with their number N.
+
+    One row per predictor and test day, so a predictor's window is small.
+    """
+    dates = candidates.select("predictor", "date").distinct()
+    own = Window.partitionBy("predictor")
+    return dates.select(
+        "predictor", "date", (F.row_number().over(own.orderBy("date")) - 1).cast("int").alias("day_index"), F.count("*").over(own).alias("n_days")
+    )
 
 
 def prefixed_params(params: DataFrame) -> DataFrame:
@@ -88,16 +94,15 @@ def picks(candidates: DataFrame, params: DataFrame, calendar: DataFrame, seed: i
 
     The join on predictor attaches each set to its predictor's
     candidates and the rank/threshold test is evaluated inside that join.
-    The last five dates of the calendar take no trades.
+    The last five dates of a predictor's calendar take no trades.
     """
-    n_days = calendar.agg(F.count(F.lit(1))).scalar()
     p = prefixed_params(params)
     if side not in ("above", "below"):
         raise ValueError(f"unknown side: {side}")
     passes = (F.col("score") >= F.col("p_threshold")) if side == "above" else (F.col("score") <= F.col("p_threshold"))
     chosen = (
-        candidates.join(calendar, "date")
-        .filter(F.col("day_index") < n_days - TRANCHES)
+        candidates.join(calendar, ["predictor", "date"])
+        .filter(F.col("day_index") < F.col("n_days") - TRANCHES)
         .join(p, "predictor")
         .filter(passes & (F.col("p_top_k").isNull() | (F.col("rank") <= F.col("p_top_k"))))
     )
@@ -121,18 +126,11 @@ def daily_factors(picked: DataFrame) -> DataFrame:
 
 
 def capital_curve(params: DataFrame, calendar: DataFrame, factors: DataFrame) -> DataFrame:
-    """Cash placed on every test date for every parameter set.
+    """Cash placed by every parameter set on every date of its predictor's calendar.
 
-    The (param_id, day_index) grid is generated per parameter set from the
-    calendar length (a scalar subquery), then joined to the calendar by day
-    index.  Tranche r = day_index mod 5 compounds its own factors.
+    Tranche r = day_index mod 5 compounds its own factors.
     """
-    n_days = calendar.agg(F.count(F.lit(1))).scalar()
-    grid = params.select(
-        "param_id", "initial_capital",
-        F.explode(F.sequence(F.lit(0), n_days - 1)).alias("day_index"),
-    ).filter(n_days > 0)
-    days = grid.join(calendar, "day_index").join(factors, ["param_id", "date"], "left")
+    days = params.select("param_id", "predictor", "initial_capital").join(calendar, "predictor").join(factors, ["param_id", "date"], "left")
     tranche = Window.partitionBy("param_id", F.col("day_index") % TRANCHES).orderBy("day_index")
     before = tranche.rowsBetween(Window.unboundedPreceding, -1)
     factor = F.coalesce(F.col("factor"), F.lit(1.0))
@@ -156,9 +154,7 @@ def trade_ledger(picked: DataFrame, curve: DataFrame) -> DataFrame:
     gross = investment * F.col("_mult")
     fees = F.when(F.col("lower_entry") == 1, -investment * F.col("p_fees")).otherwise(F.lit(0.0))
     return trades.select(
-        "param_id", "date", "day_index", "ticker", "ts", "predictor", "score", "rank",
-        "close", "growth_future_1h", "max_ratio", "min_ratio", "next_low_ratio",
-        "weight", "weight_norm", investment.alias("investment"),
+        "param_id", "date", "ticker", "ts", "score", "rank", "growth_future_1h", "weight", "weight_norm", investment.alias("investment"),
         "lower_entry", "stop_loss", "take_profit",
         gross.alias("future_gross_return"), fees.alias("fees"),
         (gross + fees).alias("future_net_return"),
@@ -273,6 +269,42 @@ def equity_curve(curve: DataFrame) -> DataFrame:
     return curve.select("param_id", "date", "capital", rolling(5).alias("roll5"), rolling(30).alias("roll30"))
 
 
+def for_every_predictor(params: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every parameter set once per scored predictor.
+
+    The sets' ``param_id`` becomes (predictor, param_id), so they can be
+    evaluated together like any others.
+    """
+    predictors = scores.agg(F.collect_set("predictor")).scalar()
+    return params.withColumn("predictor", F.explode(predictors)).withColumn("param_id", F.struct("predictor", "param_id"))
+
+
+def largest_fall(equity: DataFrame) -> DataFrame:
+    """Largest fall of the five-date capital below its highest earlier value, as a share of that value."""
+    earlier = Window.partitionBy("param_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = equity.filter("roll5 IS NOT NULL").withColumn("_peak", F.max("roll5").over(earlier))
+    fall = F.try_divide(F.col("_peak") - F.col("roll5"), F.col("_peak"))
+    # Smaller falls come from rounding.
+    return peaks.groupBy("param_id").agg(F.max(F.when(fall > 1e-9, fall).otherwise(0.0)).alias("max_drawdown"))
+
+
+def tournament(summary: DataFrame, equity: DataFrame, simple: DataFrame, complete_only: bool = True) -> DataFrame:
+    """Combinations of predictor and parameter set, ranked by final capital.
+
+    ``summary`` and ``equity`` are keyed by (predictor, param_id), ``simple``
+    holds each predictor's fixed-stake growth.  With ``complete_only``,
+    combinations that lack any result are left out before ranking.
+    """
+    growth = simple.select(F.col("prediction").alias("predictor"), F.col("cagr").alias("simple_cagr"))
+    rows = summary.join(largest_fall(equity), "param_id", "left").select("param_id.*", "bids", "fills", "final_capital", "cagr", "max_drawdown").join(growth, "predictor", "left")
+    if complete_only:
+        rows = rows.dropna()
+    best = Window.orderBy(F.round("final_capital", 6).desc_nulls_last(), "predictor", "param_id")
+    return rows.withColumn("position", F.row_number().over(best)).select(
+        "predictor", "param_id", "position", "bids", "fills", "final_capital", "cagr", "max_drawdown", "simple_cagr"
+    )
+
+
 def compare_strategies(curve: DataFrame, a: int, b: int) -> DataFrame:
     """Two parameter sets' capital side by side by date."""
     left = curve.filter(F.col("param_id") == a).select("date", F.col("capital").alias("capital_a"))

@@ -32,6 +32,12 @@ def full_mean(c: Column | str, n: int, key: str = "ticker", order: str = "ts") -
     return F.when(F.count(c).over(w) == n, F.avg(c).over(w))
 
 
+def exact_mean(c: str, n: int) -> Column:
+    """``full_mean`` of prices, summed as decimals so that equal averages are equal numbers."""
+    total = F.sum(F.col(c).cast("decimal(28,12)")).over(trailing(n))
+    return F.when(F.count(c).over(trailing(n)) == n, total.cast("double") / n)
+
+
 def full_sum(c: Column | str, n: int, key: str = "ticker", order: str = "ts") -> Column:
     c = F.col(c) if isinstance(c, str) else c
     w = trailing(n, key, order)

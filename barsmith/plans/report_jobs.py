@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import reports as R
 from barsmith.operators import splits as S
+from barsmith.operators.barriers import barrier_labels as label_barriers
 from barsmith.operators.bars import base_bar_features
+from barsmith.operators.correlations import pair_correlations as correlate
 from barsmith.plans.inputs import canonical_bars, current_scores
+from barsmith.session import work_dir
+from barsmith.sources.sinks import write_table
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +100,15 @@ def top_for_date(spark: SparkSession, data_dir: str, predictor: str = "boost_pro
 def predictor_evaluation(spark: SparkSession, data_dir: str, threshold: float = 0.58) -> DataFrame:
     rows, features = scored_test_rows(spark, data_dir)
     return R.predictor_evaluation(rows, S.test_period_days(features), threshold)
+
+
+def barrier_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write how a trade opened at every bar would end, as a training target, and return it."""
+    out_dir = out_dir or work_dir(spark, "barrier_labels")
+    write_table(label_barriers(canonical_bars(spark, data_dir)), out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the hourly growth of every two tickers; growth lies about 1."""
+    return correlate(base_bar_features(canonical_bars(spark, data_dir)), "growth_1h", centre=1.0)

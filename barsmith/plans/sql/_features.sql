@@ -9,9 +9,9 @@ features AS (
            close / nullif(lag(close, 15) OVER w, 0) AS growth_15h,
            lead(close, 1) OVER w / nullif(close, 0) AS growth_future_1h,
            CASE WHEN count(close) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) = 10
-                THEN avg(close) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) END AS sma10,
+                THEN CAST(sum(CAST(close AS DECIMAL(28, 12))) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS DOUBLE) / 10 END AS sma10,
            CASE WHEN count(close) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) = 20
-                THEN avg(close) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS sma20,
+                THEN CAST(sum(CAST(close AS DECIMAL(28, 12))) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS DOUBLE) / 20 END AS sma20,
            (high - low) / nullif(close, 0) AS high_minus_low_relative
     FROM canonical
     WINDOW w AS (PARTITION BY ticker ORDER BY ts)

@@ -19,22 +19,29 @@ from barsmith.sources.sinks import write_table
 class Evaluation:
     """The lazily built frames of one evaluation run over all parameter sets."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int = 7, root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, seed: int = 7, root: str | None = None, every_predictor: bool = False):
         root = root or work_dir(spark, "evaluation")
         bars = written_canonical_bars(spark, data_dir, os.path.join(root, "bars"))
         features = S.with_split(R.forward_extremes(base_bar_features(bars), keep=True), S.SplitBounds(bars))
+        self.features, scores = features, current_scores(spark, data_dir)
         self.params = tables(spark, data_dir).strategy_params
-        self.calendar = X.evaluation_calendar(features)
+        if every_predictor:
+            self.params = X.for_every_predictor(self.params, scores)
         self.test_days = S.test_period_days(features)
-        candidates = X.candidate_bars(features, current_scores(spark, data_dir))
+        candidates = X.candidate_bars(features, scores)
+        self.calendar = X.evaluation_calendar(candidates)
         self.picked = X.picks(candidates, self.params, self.calendar, seed)
         self.curve = X.capital_curve(self.params, self.calendar, X.daily_factors(self.picked))
         self.ledger = X.trade_ledger(self.picked, self.curve)
         self.summary = X.strategy_summary(self.params, self.ledger, self.curve, self.test_days)
 
 
-def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Evaluation(spark, data_dir).ledger
+def trade_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the trade table partitioned by parameter set and return it."""
+    out_dir = out_dir or work_dir(spark, "trade_ledger")
+    ledger = Evaluation(spark, data_dir).ledger.drop("growth_future_1h")
+    write_table(ledger, out_dir, partition_by=["param_id"])
+    return spark.read.schema(ledger.schema).parquet(out_dir).select(*ledger.columns)
 
 
 def capital_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,8 +65,8 @@ def strategy_backtest(spark: SparkSession, data_dir: str, out_dir: str | None =
     curve = spark.read.parquet(curve_path)
     ledger = X.trade_ledger(ev.picked, curve)
     ledger_path = os.path.join(out_dir, "trades")
-    write_table(ledger, ledger_path)
-    summary = X.strategy_summary(ev.params, spark.read.parquet(ledger_path), curve, ev.test_days)
+    write_table(ledger, ledger_path, partition_by=["param_id"])
+    summary = X.strategy_summary(ev.params, spark.read.schema(ledger.schema).parquet(ledger_path), curve, ev.test_days)
     summary_path = os.path.join(out_dir, "summary")
     write_table(summary, summary_path)
     return spark.read.parquet(summary_path)
@@ -86,3 +93,16 @@ def compare_strategies(spark: SparkSession, data_dir: str, a: int | None = None,
         a = first_two["a"] if a is None else a
         b = first_two["b"] if b is None else b
     return X.compare_strategies(ev.curve, a, b)
+
+
+def predictor_tournament(spark: SparkSession, data_dir: str, complete_only: bool = True, threshold: float = 0.58) -> DataFrame:
+    """Every predictor under every parameter set, ranked by what it earns."""
+    root = work_dir(spark, "tournament")
+    ev = Evaluation(spark, data_dir, root=root, every_predictor=True)
+    curve_path = os.path.join(root, "capital")
+    write_table(ev.curve, curve_path)
+    curve = spark.read.parquet(curve_path)
+    summary = X.strategy_summary(ev.params, X.trade_ledger(ev.picked, curve), curve, ev.test_days)
+    test = ev.features.filter("split = 'test'").select("ticker", "ts", "date", "growth_future_1h")
+    simple = R.predictor_evaluation(current_scores(spark, data_dir).join(test, ["ticker", "ts"]), ev.test_days, threshold)
+    return X.tournament(summary, X.equity_curve(curve), simple, complete_only)

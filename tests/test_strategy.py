@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.operators import strategy as X
+from barsmith.plans import strategy_jobs
+from barsmith.sources.tables import read_table
 
 CANDIDATES = (
     "ticker string, ts timestamp, predictor string, score double, date date, close double, "
@@ -21,7 +23,7 @@ D0 = dt.date(2024, 3, 1)
 
 
 def calendar(spark, n):
-    return spark.createDataFrame([(D0 + dt.timedelta(days=i), i) for i in range(n)], "date date, day_index int")
+    return spark.createDataFrame([("p", D0 + dt.timedelta(days=i), i, n) for i in range(n)], "predictor string, date date, day_index int, n_days int")
 
 
 def test_each_outcome_branch(spark):
@@ -119,3 +121,42 @@ def test_outcome_breakdown_median_is_exact(spark, sf001):
     assert got.keys() == expected.keys()
     for k, v in expected.items():
         assert (got[k] is None and v is None) or got[k] == pytest.approx(v, rel=1e-12)
+
+
+def test_calendar_counts_only_the_predictors_own_dates(spark):
+    rows = [(p, D0 + dt.timedelta(days=d)) for p, days in {"p": (0, 0, 3, 9), "q": (3,)}.items() for d in days]
+    got = X.evaluation_calendar(spark.createDataFrame(rows, "predictor string, date date")).collect()
+    assert {(r.predictor, (r.date - D0).days, r.day_index, r.n_days) for r in got} == {("p", 0, 0, 3), ("p", 3, 1, 3), ("p", 9, 2, 3), ("q", 3, 0, 1)}
+
+
+def test_tournament_ranks_complete_combinations(spark):
+    """Made-up results: equal capital goes by name, a missing growth rate leaves a row out."""
+    key = "param_id struct<predictor: string, param_id: bigint>"
+    results = [(("b", 1), 3, 2, 110.0, 0.1), (("a", 1), 3, 2, 110.0000000001, 0.1), (("a", 2), 3, 2, 130.0, None), (("a", 3), 3, 2, 120.0, 0.2)]
+    summary = spark.createDataFrame(results, key + ", bids bigint, fills bigint, final_capital double, cagr double")
+    falls = {("b", 1): [None, 100.0, 100.0, 101.0], ("a", 1): [100.0, 80.0, 120.0, 90.0], ("a", 2): [1.0], ("a", 3): [5.0, 5.0 - 1e-12]}
+    equity = spark.createDataFrame([(k, D0 + dt.timedelta(days=i), v) for k, values in falls.items() for i, v in enumerate(values)], key + ", date date, roll5 double")
+    simple = spark.createDataFrame([("a", 0.3), ("b", 0.4)], "prediction string, cagr double")
+    got = X.tournament(summary, equity, simple).orderBy("position").collect()
+    assert [(r.predictor, r.param_id, r.position, r.max_drawdown) for r in got] == [("a", 3, 1, 0.0), ("a", 1, 2, 0.25), ("b", 1, 3, 0.0)]
+    assert X.tournament(summary, equity, simple, complete_only=False).count() == 4
+
+
+def test_tournament_agrees_with_the_backtest(spark, sf0001):
+    own = {r.param_id: r for r in strategy_jobs.strategy_backtest(spark, sf0001).collect()}
+    predictors = {r.param_id: r.predictor for r in read_table(spark, sf0001, "strategy_params").collect()}
+    rows = [r for r in strategy_jobs.predictor_tournament(spark, sf0001, complete_only=False).collect() if predictors[r.param_id] == r.predictor]
+    assert len(rows) == len(own) > 0
+    for r in rows:
+        base = own[r.param_id]
+        assert (r.bids, r.fills) == (base.bids, base.fills)
+        assert (r.final_capital, r.cagr) == pytest.approx((base.final_capital, base.cagr), rel=1e-9)
+
+
+def test_trade_ledger_is_written_by_parameter_set(spark, sf0001, tmp_path):
+    ledger = strategy_jobs.trade_ledger(spark, sf0001, str(tmp_path / "trades"))
+    assert ledger.columns == [
+        "param_id", "date", "ticker", "ts", "score", "rank", "weight", "weight_norm", "investment", "lower_entry", "stop_loss", "take_profit",
+        "future_gross_return", "fees", "future_net_return",
+    ]
+    assert {p.name for p in (tmp_path / "trades").glob("param_id=*")} == {f"param_id={r[0]}" for r in ledger.select("param_id").distinct().collect()}
