@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.tables import join_hot, written
 from barsmith.llm.words import mix, text_blocks, word_hashes
 
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 20
 # Distinct entries of all chunks in a bucket, about.
 BUCKET_ENTRIES = 1 << 21
 # Counts up to this one are discounted each at its own rate.
