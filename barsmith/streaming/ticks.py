@@ -1,13 +1,10 @@
 """Hourly mid-price bars from a stream of quote ticks.
 
-Each micro-batch adds mergeable partial bars (first and last mid by
-(ts, tick_id), high, low, size and count) for its new unique usable ticks,
-written to its own epoch folder; a tick id already seen in an earlier
-epoch (same hour, since resends are identical) is skipped.  Bars are the
-merge of all partials, so the result does not depend on how the stream
-was cut into micro-batches.  A tick received more than the allowed lateness
-after its quote time is dropped and counted.  Hours whose end plus the
-lateness lies before the latest arrival seen are final and are emitted once.
+Spark's state holds the tick ids and the hours that are still open.  A bar is
+written once its hour is final: no tick of that hour can still arrive within
+the allowed lateness.  A tick received later than that after its quote time is
+dropped and kept apart.  As ticks arrive in the order of their receipt, no other
+tick ever meets a closed hour, however the stream is cut into micro-batches.
 """
 
 from __future__ import annotations
@@ -17,90 +14,48 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators.ticks import clean_ticks
+from barsmith.operators.ticks import clean_ticks, hourly_bar_aggregates, tick_hourly_bars
+from barsmith.sources.runs import read_saved
 from barsmith.sources.tables import read_table
-from barsmith.streaming import store
 from barsmith.streaming.sources import stream_table
 
-PARTIAL_SCHEMA = (
-    "ticker string, ts timestamp, first struct<ts:timestamp,tick_id:bigint,mid:double>, "
-    "last struct<ts:timestamp,tick_id:bigint,mid:double>, high double, low double, volume double, tick_count bigint"
-)
-SEEN_SCHEMA = "tick_id bigint, hour timestamp"
-STATS_SCHEMA = "late_ticks bigint, max_received timestamp"
-BAR_COLUMNS = ["ticker", "ts", "open", "high", "low", "close", "volume", "tick_count"]
-
-
-def partial_bars(ticks: DataFrame) -> DataFrame:
-    key = F.struct("ts", "tick_id", "mid")
-    return ticks.groupBy("ticker", F.col("hour").alias("ts")).agg(
-        F.min(key).alias("first"), F.max(key).alias("last"),
-        F.max("mid").alias("high"), F.min("mid").alias("low"),
-        F.sum(F.coalesce(F.col("size"), F.lit(0.0))).alias("volume"),
-        F.count(F.lit(1)).alias("tick_count"),
-    )
-
-
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Bars from any number of partial bars per (ticker, hour)."""
-    return partials.groupBy("ticker", "ts").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"),
-        F.max("high").alias("high"), F.min("low").alias("low"),
-        F.sum("volume").alias("volume"), F.sum("tick_count").alias("tick_count"),
-    ).select("ticker", "ts", F.col("first.mid").alias("open"), "high", "low",
-             F.col("last.mid").alias("close"), "volume", "tick_count")
+BAR_SCHEMA = "ticker string, ts timestamp, open double, high double, low double, close double, volume double, tick_count bigint"
 
 
 def run_tick_bars(spark: SparkSession, data_dir: str, root: str, lateness_hours: float = 2.0,
                   files_per_trigger: int | None = None) -> DataFrame:
-    """Consume the tick stream into partial bars under ``root``; return the bars."""
+    """Write the bars of final hours below ``root``; return them with those of the hours still open."""
     instruments = read_table(spark, data_dir, "instruments")
-    partial_root, seen_root = os.path.join(root, "partials"), os.path.join(root, "seen")
-    stats_root, final_root = os.path.join(root, "stats"), os.path.join(root, "final")
-    lateness = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(lateness_hours * 60)))
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        usable = clean_ticks(batch, instruments).withColumn("hour", F.date_trunc("hour", "ts"))
-        late = F.col("received_at") - F.col("ts") > lateness
-        unique = usable.dropDuplicates(["tick_id", "hour"]).persist()
-        try:
-            bounds = unique.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).collect()[0]
-            seen = store.read_epochs(spark, seen_root, SEEN_SCHEMA, before=epoch)
-            if bounds["lo"] is not None:
-                seen = seen.filter(F.col("hour").between(bounds["lo"], bounds["hi"]))
-            fresh = unique.join(seen.select("tick_id", "hour"), ["tick_id", "hour"], "left_anti").persist()
-            store.write_epoch(partial_bars(fresh.filter(~late)), partial_root, epoch)
-            store.write_epoch(fresh.select("tick_id", "hour"), seen_root, epoch)
-            stats = batch.agg(F.max("received_at").alias("max_received")).select(
-                F.lit(fresh.filter(late).count()).cast("long").alias("late_ticks"), "max_received")
-            store.write_epoch(stats, stats_root, epoch)
-            fresh.unpersist()
-            history = store.read_epochs(spark, stats_root, STATS_SCHEMA)
-            marks = history.agg(
-                F.max(F.when(F.col("epoch") < epoch, F.col("max_received"))).alias("before"),
-                F.max("max_received").alias("now"),
-            ).collect()[0]
-            if marks["now"] is not None:
-                end_plus = F.col("ts") + F.expr("INTERVAL 1 HOUR") + lateness
-                bars = merge_partials(store.read_epochs(spark, partial_root, PARTIAL_SCHEMA))
-                newly = end_plus <= F.lit(marks["now"])
-                if marks["before"] is not None:
-                    newly = newly & (end_plus > F.lit(marks["before"]))
-                store.write_epoch(bars.filter(newly), final_root, epoch)
-        finally:
-            unique.unpersist()
-
-    query = (
-        stream_table(spark, data_dir, "fx_ticks", files_per_trigger).writeStream
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .foreachBatch(apply)
+    seconds = int(lateness_hours * 3600)
+    late = F.unix_micros("received_at") - F.unix_micros("ts") > seconds * 1_000_000
+    ticks = clean_ticks(stream_table(spark, data_dir, "fx_ticks", files_per_trigger), instruments)
+    # A resent tick meets either its own id or a closed hour: ids are kept for longer than an hour is open.
+    on_time = ticks.filter(~late).withWatermark("ts", f"{seconds + 3600} seconds").dropDuplicatesWithinWatermark(["tick_id"])
+    bars = on_time.groupBy("ticker", F.window("ts", "1 hour").alias("hour")).agg(*hourly_bar_aggregates())
+    final = bars.select("ticker", F.col("hour.start").alias("ts"), "open", "high", "low", "close", "volume", "tick_count")
+    written = [_append(final, root, "final"), _append(ticks.filter(late), root, "late")]
+    for query in written:
+        query.awaitTermination()
+
+    closed = read_saved(spark, os.path.join(root, "final"), BAR_SCHEMA)
+    last = closed.agg(F.max("ts")).first()[0]
+    feed = read_table(spark, data_dir, "fx_ticks").filter(~late)
+    if last is not None:
+        feed = feed.filter(F.col("ts") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
+    return closed.unionByName(tick_hourly_bars(feed, instruments))
+
+
+def _append(rows: DataFrame, root: str, name: str):
+    """Start writing to a table below ``root``; files of a repeated micro-batch count once."""
+    return (
+        rows.writeStream.format("parquet").outputMode("append")
+        .option("path", os.path.join(root, name))
+        .option("checkpointLocation", os.path.join(root, f"{name}_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    return merge_partials(store.read_epochs(spark, partial_root, PARTIAL_SCHEMA))
 
 
 def dropped_late_ticks(spark: SparkSession, root: str) -> int:
-    rows = store.read_epochs(spark, os.path.join(root, "stats"), STATS_SCHEMA).agg(F.sum("late_ticks")).collect()
-    return int(rows[0][0] or 0)
+    """Number of ticks that came too late; a resent one counts once."""
+    return read_saved(spark, os.path.join(root, "late"), "tick_id long").distinct().count()
