@@ -9,9 +9,8 @@ kept in a monotone queue, so its time grows with the number of cuts.
 from __future__ import annotations
 
 import base64
-import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from barsmith.llm.word_ids import WordIds
+from barsmith.llm.word_ids import WordIds, release_memory
 
 WINDOW = 2048
 END_ID = 1
@@ -32,7 +31,8 @@ BLOCK_TOKENS = 1 << 20
 
 # Split pattern of the byte-level BPE vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_UNEVEN_SPACE = re.compile(r"\s | \s| \Z|\A ")
+# Marks a text's first word, and stands for the ids of a word that cannot be encoded alone.
+_FIRST, _UNEVEN = "\0", -1
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -43,20 +43,33 @@ class Encoder:
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-        self.words = WordIds(lambda w: self.bpe.encode_ordinary(" " + w))
+        self.words = WordIds(self._word)
         self.ends_sentence = np.zeros(max(table.values()) + 1, dtype=bool)
         self.starts_word = np.zeros_like(self.ends_sentence)
         for token, i in table.items():
             self.ends_sentence[i] = token[-1:] in b".!?\n" and token[-1:] != b""
             self.starts_word[i] = token[:1] in b" \n"
 
-    def ids(self, text: str | None) -> np.ndarray:
-        if not isinstance(text, str) or not text:
-            return np.empty(0, dtype=np.int32)
-        if _UNEVEN_SPACE.search(text):
-            return np.array(self.bpe.encode_ordinary(text), dtype=np.int32)
-        first, *rest = text.split(" ")
-        return np.concatenate([np.array(self.bpe.encode_ordinary(first), dtype=np.int32), self.words.ids(rest)])
+    def ids(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """Ids of each text.
+
+        Where white space stands next to a space or at either end, words do not
+        split cleanly and the text is encoded whole.
+        """
+        texts = [t if isinstance(t, str) else "" for t in texts]
+        # The first word of a text has no space before it.
+        found = self.words.of_texts([_FIRST + t for t in texts])
+        return [np.array(self.bpe.encode_ordinary(t), dtype=np.int32) if len(f) and f.min() < 0 else f for t, f in zip(texts, found)]
+
+    def _word(self, word: str) -> list[int]:
+        first = word[:1] == _FIRST
+        if first:
+            word = word[1:]
+            if not word:
+                return [_UNEVEN]
+        if not word or word[0].isspace() or word[-1].isspace() or _FIRST in word:
+            return [_UNEVEN]
+        return self.bpe.encode_ordinary(word if first else " " + word)
 
 
 def plan_cuts(cuts: list[int], penalties: list[float], window: int = WINDOW) -> list[int]:
@@ -172,11 +185,12 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
         encoder = Encoder(ranks.value)
         stream = _Stream(encoder, window, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                stream.add(None if doc_id is pd.NA else int(doc_id), encoder.ids(text))
+            for doc_id, ids in zip(batch["doc_id"].astype("Int64"), encoder.ids(batch["text"])):
+                stream.add(None if doc_id is pd.NA else int(doc_id), ids)
                 if stream.size >= BLOCK_TOKENS:
                     yield stream.flush(last=False)
         if stream.size:

@@ -9,7 +9,7 @@ segmented by itself, once per worker.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -163,16 +163,14 @@ class Segmenter:
             at = start
         return out[::-1]
 
-    def ids(self, text: str | None) -> np.ndarray:
-        if not isinstance(text, str) or not text:
-            return np.empty(0, dtype=np.int32)
+    def ids(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """Ids of each text; null and empty ones have none."""
+        texts = [t.replace(MARKER, " ") if isinstance(t, str) else "" for t in texts]
         if not self.by_word:
-            return np.array(self.segment((MARKER + text.replace(" ", MARKER)).encode("utf-8", "replace")), dtype=np.int32)
-        if MARKER in text:
-            text = text.replace(MARKER, " ")
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            return self.words.ids([u[1:] for u in _UNIT.findall(" " + text)])
-        return self.words.ids(text.split(" "))
+            return [np.array(self.segment((MARKER + t.replace(" ", MARKER)).encode("utf-8", "replace")) if t else [], dtype=np.int32) for t in texts]
+        even = [bool(t) and "  " not in t and t[0] != " " and t[-1] != " " for t in texts]
+        found = iter(self.words.of_texts([t for t, e in zip(texts, even) if e]))
+        return [next(found) if e else self.words.ids([u[1:] for u in _UNIT.findall(" " + t)] if t else []) for t, e in zip(texts, even)]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -183,8 +181,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         segmenter = Segmenter(shared.value)
         for batch in batches:
-            ids = [segmenter.ids(t) for t in batch["text"]]
-            yield batch.drop(columns="text").assign(ids=ids)
+            yield batch.drop(columns="text").assign(ids=segmenter.ids(batch["text"]))
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "ids array<int>"])
     return docs.select(*(f.name for f in rest), "text").mapInPandas(encoded, schema)

@@ -179,7 +179,7 @@ def test_sentence_pieces_match_the_library():
     segmenter = sentence_pieces.Segmenter(vocabulary)
     score = lambda ids: sum(vocabulary.scores[i] for i in ids)
     for text in ("The quick brown fox", " two  spaces ", "naïve 漢字", "a\nb\tc", "x" * 300):
-        ours, theirs = segmenter.ids(text).tolist(), library.encode(text)
+        ours, theirs = segmenter.ids([text])[0].tolist(), library.encode(text)
         assert score(ours) == pytest.approx(score(theirs), rel=1e-5)
         assert b"".join(vocabulary.bytes_of[i] for i in ours)[1:].decode() == text
 
