@@ -364,9 +364,8 @@ def recurrent_indicators(bars: DataFrame, families: list[str], key: str = "ticke
     """One pass computing the requested recurrence families per series.
 
     Returns ``key, ts`` and the family columns, or, with ``passthrough``,
-    every input column followed by them; the output stays hash-partitioned
-    by ``key``, so windows over the same series that follow need no new
-    shuffle.
+    every input column followed by them.  Spark does not know how the output is
+    partitioned, so windows that follow shuffle it by ``key`` once more.
     """
     unknown = set(families) - set(FAMILIES)
     if unknown:
