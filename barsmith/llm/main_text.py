@@ -19,21 +19,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+# Quotes enclose a value only directly after "="; a tag that never ends runs to the end of the page.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-# Class words that tell what is beside an element's text, not what it is.
-_BESIDE = re.compile(r"\b(?:has|with|no|without)[-_]+[\w-]+", re.I)
+# Class words that tell what is beside an element's text, its subject or its state, not what it is.
+_BESIDE = re.compile(r"(?<![\w-])(?:(?:has|with|no|without|category|tag|topic|type|format|status)[-_]+[\w-]+|[\w-]+[-_](?:enabled|disabled|open|closed))(?![\w-])", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 
 # Elements whose text is never shown as text.
-UNSHOWN = {"script", "style", "noscript", "template", "svg", "title", "iframe", "object", "textarea", "select", "button", "canvas", "math"}
+UNSHOWN = {"script", "style", "noscript", "template", "svg", "title", "iframe", "object", "textarea", "select", "button", "canvas", "annotation", "annotation-xml"}
 # Elements whose contents are no markup: only their own closing tag ends them.
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "textarea", "title")}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp",
     "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br",
+    "math", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "munder", "munderover", "semantics",
 }
 CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "header"}
@@ -77,7 +79,7 @@ def _around(elements: list[_Element], sizes: list[int], tag: str) -> set[int]:
     sizes = list(sizes)
     for e in reversed(elements[1:]):
         sizes[e.parent] += sizes[e.number]
-    at = max((e.number for e in elements if e.tag == tag and not e.names & BOILERPLATE_NAMES), key=lambda i: sizes[i], default=0)
+    at = max((e.number for e in elements if e.tag == tag and not e.names & COMMENT_NAMES), key=lambda i: sizes[i], default=0)
     found = set()
     while at:
         found.add(at)
@@ -97,7 +99,7 @@ def _evidence(elements: list[_Element], sizes: list[int]) -> list[tuple[float, f
         content, boilerplate = out[parent]
         in_article = content >= STRONG
         named, tagged = names & BOILERPLATE_NAMES, tag in BOILERPLATE_TAGS
-        if tag in ("html", "body") or number in around_main:
+        if tag in ("html", "body") or number in around_main or tag == "blockquote" and in_article:
             named, tagged = set(), tagged and tag != "form"
         elif number in around_article:
             named, tagged = named & COMMENT_NAMES, tagged and tag != "form"
@@ -192,7 +194,12 @@ def _costs(block: Block) -> tuple[float, float]:
 
 
 def minimum_cut(source: list[float], sink: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
-    """Whether each node is on the source's side of a minimum cut, by shortest augmenting paths."""
+    """Whether each node is on the source's side of a minimum cut, by augmenting paths.
+
+    Each node's supply is sent to the nearest demand in turn.  Nodes from which
+    a search finds none will never reach one again: they are the source's side,
+    and later searches leave them out.
+    """
     n = len(source)
     residual: list[dict[int, float]] = [{} for _ in range(n)]
     for a, b, weight in ties:
@@ -201,30 +208,34 @@ def minimum_cut(source: list[float], sink: list[float], ties: list[tuple[int, in
     # What flows straight through a node needs no search.
     supply = [max(0.0, a - b) for a, b in zip(source, sink)]
     demand = [max(0.0, b - a) for a, b in zip(source, sink)]
-    while True:
-        came: dict[int, int] = {i: -1 for i in range(n) if supply[i] > 1e-9}
-        queue, end = deque(came), -1
-        while queue:
-            i = queue.popleft()
-            if demand[i] > 1e-9:
-                end = i
+    cut_off = [False] * n
+    for first in range(n):
+        while supply[first] > 1e-9 and not cut_off[first]:
+            came, queue, end = {first: -1}, deque([first]), -1
+            while queue:
+                i = queue.popleft()
+                if demand[i] > 1e-9:
+                    end = i
+                    break
+                for j, left in residual[i].items():
+                    if left > 1e-9 and j not in came and not cut_off[j]:
+                        came[j] = i
+                        queue.append(j)
+            if end < 0:
+                for i in came:
+                    cut_off[i] = True
                 break
-            for j, left in residual[i].items():
-                if left > 1e-9 and j not in came:
-                    came[j] = i
-                    queue.append(j)
-        if end < 0:
-            return [i in came for i in range(n)]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        path.reverse()
-        flow = min([supply[path[0]], demand[end], *(residual[a][b] for a, b in zip(path, path[1:]))])
-        supply[path[0]] -= flow
-        demand[end] -= flow
-        for a, b in zip(path, path[1:]):
-            residual[a][b] -= flow
-            residual[b][a] += flow
+            path = [end]
+            while came[path[-1]] >= 0:
+                path.append(came[path[-1]])
+            path.reverse()
+            flow = min([supply[first], demand[end], *(residual[a][b] for a, b in zip(path, path[1:]))])
+            supply[first] -= flow
+            demand[end] -= flow
+            for a, b in zip(path, path[1:]):
+                residual[a][b] -= flow
+                residual[b][a] += flow
+    return cut_off
 
 
 def main_text(page: str | None) -> str:
