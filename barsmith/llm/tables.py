@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def any_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator that passes on its rows' other columns take any names for them.
+
+    Operators name their own columns with a leading underscore.  Such columns
+    of the caller pass under longer names than any other column has.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        longer = "x" * max(map(len, docs.columns))
+        aside = {c: longer + c for c in docs.columns if c.startswith("_")}
+        done = operator(docs.withColumnsRenamed(aside), *args, **kwargs)
+        return done.withColumnsRenamed({new: old for old, new in aside.items()})
+
+    return run
+
+
 def join_hot(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner", condition=None) -> DataFrame:
     """Equi-join whose hot keys adaptive execution can split.
 
