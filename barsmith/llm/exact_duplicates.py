@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.tables import join_hot, key_filter, with_maybe, written
+from barsmith.llm.tables import any_columns, join_hot, key_filter, with_maybe, written
 
 PREFIX_CHARS = 256
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,6 +52,7 @@ def exact_duplicates(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
+@any_columns
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One whole row of every group of equal texts, that with the largest doc_id.
 

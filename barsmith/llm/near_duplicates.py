@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.links import linked_components
-from barsmith.llm.tables import join_hot, only_ids, without_ids, written
+from barsmith.llm.tables import any_columns, join_hot, only_ids, without_ids, written
 from barsmith.llm.words import mix, shingle_sets, text_blocks
 
 MINIMA = 128
@@ -155,6 +155,7 @@ def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     )
 
 
+@any_columns
 def drop_near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """``docs`` with the document of the smallest doc_id of every group; other columns pass unread."""
     dropped = written(near_duplicates(docs, percent).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id"), "near_copies")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from barsmith.llm.tables import join_hot, one_row_per_key, only_ids, repeated_keys, without_ids, written
+from barsmith.llm.tables import any_columns, join_hot, one_row_per_key, only_ids, repeated_keys, without_ids, written
 
 
 class Rule(NamedTuple):
@@ -105,11 +105,13 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
     blobs = unseen.select("blob").distinct()
     new = join_hot(blobs, found, ["blob"], "left")
     new.withColumn("rules", F.lit(rules_version)).write.mode("append").parquet(ledger)
-    known = _recorded(docs, ledger, rules_version)
+    # Two runs at once may both have added a blob.
+    known = _recorded(docs, ledger, rules_version).dropDuplicates(["blob"])
     none = F.array().cast(_FINDINGS)
     return join_hot(versions.select("doc_id", "blob"), known, ["blob"], "left").select("doc_id", "blob", F.coalesce("findings", none).alias("findings"))
 
 
+@any_columns
 def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     """``docs`` with every secret replaced by a mask; documents without secrets pass unchanged.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.llm import exact_duplicates, language_id, near_duplicates, packing, secrets
 from barsmith.llm.jobs import documents, tokenizer_file
-from barsmith.llm.tables import without_ids, written
+from barsmith.llm.tables import any_columns, without_ids, written
 from barsmith.session import work_dir
 
 # With a lower mean probability a document counts as being in no known language.
@@ -25,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language_id.train(docs.select("text", "lang"))
     found = language_id.identify(docs, model)
     unknown = found.filter((found.lang_pred == language_id.UNDETERMINED) | (found.score < LEAST_LANGUAGE_SCORE))
-    return without_ids(docs, written(unknown.filter("doc_id IS NOT NULL").select("doc_id"), "unknown_language"), "doc_id")
+    return any_columns(without_ids)(docs, written(unknown.filter("doc_id IS NOT NULL").select("doc_id"), "unknown_language"), "doc_id")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

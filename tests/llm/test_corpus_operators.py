@@ -235,6 +235,49 @@ def test_main_text_inside_a_wrapper_named_after_its_surroundings(wrapper, tag):
     assert main_text.main_text(page) == "The text of the page is longer than a reply."
 
 
+@pytest.mark.parametrize("opening, text", [
+    ('<article class="post category-social"><p>', "The text."),
+    ('<article><div class="entry-content share-enabled"><p>', "The text."),
+    ("<article><p title=it's>", "The text."),
+    ('<article><blockquote class="reply"><p>', "The text."),
+    ("<article><p><math><mi>x</mi><mo>=</mo><mn>1</mn></math> ", "x=1 The text."),
+    ('<article><p title="a > b" data-x = \'"\'>', "The text."),
+])
+def test_main_text_keeps_articles_with_odd_attributes(opening, text):
+    assert main_text.main_text(f"<nav><a>Home</a></nav>{opening}The text.</p></article><footer>(c)</footer>") == text
+
+
+def test_minimum_cut_is_the_cheapest_labelling():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        n = int(rng.integers(1, 9))
+        source, sink = rng.integers(0, 9, (2, n)).astype(float).tolist()
+        ties = [(int(a), int(b), float(w)) for a, b, w in rng.integers(0, 9, (2 * n, 3)) % [n, n, 6] if a % n != b % n]
+        cost = lambda side: sum(k if s else c for s, c, k in zip(side, source, sink)) + sum(w for a, b, w in ties if side[a] != side[b])
+        cheapest = min(cost([bool(m >> i & 1) for i in range(n)]) for m in range(1 << n))
+        assert cost(main_text.minimum_cut(source, sink, ties)) == pytest.approx(cheapest)
+
+
+def test_rows_may_have_columns_of_any_name(spark):
+    names = ["_length", "_part", "_maybe", "_suspect", "_hash", "_blob", "_findings", "_places", "_version", "_hot", "_slot"]
+    # The password is made up for the test.
+    rows = [(1, "Same text", *names), (2, "same text", *names), (3, "password=abcdef123", *names)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    kept = {
+        "exact": exact_duplicates.drop_exact_duplicates(docs), "near": near_duplicates.drop_near_duplicates(docs),
+        "masked": secrets.mask_secrets(docs, work_dir(spark, "ledger")), "lines": fuzzy_lines.drop_repeated_lines(docs).drop("n_lines", "n_dropped"),
+    }
+    for name, found in kept.items():
+        assert found.columns == docs.columns, name
+        assert all(tuple(r)[2:] == tuple(names) for r in found.collect()), name
+    assert {name: found.count() for name, found in kept.items()} == {"exact": 2, "near": 2, "masked": 3, "lines": 3}
+
+
+def test_repeated_lines_of_different_texts_under_one_id(spark):
+    docs = spark.createDataFrame([(1, "shared line\nonly here"), (1, "other start\nshared line"), (2, "new\nshared line")], "doc_id long, text string")
+    assert sorted(r.text for r in fuzzy_lines.drop_repeated_lines(docs).collect()) == ["new", "other start", "shared line\nonly here"]
+
+
 def test_repeated_lines(spark):
     long = " ".join(f"word{i}" for i in range(200))
     rows = [(1, f"Shared line here\nown one\n\n{long}"), (2, f"own two\n shared LINE here\n{long} extra"), (3, None), (4, ""), (5, "Shared line here")]
