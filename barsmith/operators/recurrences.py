@@ -59,7 +59,7 @@ INPUTS: dict[str, list[str]] = {
 }
 
 
-# Rows evaluated by one matrix product in ``_filter``.
+# Rows evaluated by one matrix product in ``linear_filter``.
 BLOCK = 64
 
 
@@ -68,7 +68,7 @@ def _ratio(num: np.ndarray, den: np.ndarray) -> np.ndarray:
     return np.divide(num, den, out=np.zeros(len(num)), where=den != 0)
 
 
-def _filter(x: np.ndarray, keep: float, gain: float, last: float) -> np.ndarray:
+def linear_filter(x: np.ndarray, keep: float, gain: float, last: float) -> np.ndarray:
     """y[i] = keep * y[i-1] + gain * x[i], with ``last`` before the first row.
 
     Each block of rows is a matrix product plus the decayed last value of the
@@ -99,7 +99,7 @@ def _wilder_sum(x: np.ndarray, n: int) -> np.ndarray:
     out = np.full(len(x), NAN)
     if len(x) >= n:
         out[n - 1] = x[1:n].sum()
-        out[n:] = _filter(x[n:], 1 - 1 / n, 1.0, out[n - 1])
+        out[n:] = linear_filter(x[n:], 1 - 1 / n, 1.0, out[n - 1])
     return out
 
 
@@ -109,7 +109,7 @@ def _wilder_mean(x: np.ndarray, n: int, first: int = 1) -> np.ndarray:
     seed = first + n - 1
     if len(x) > seed:
         out[seed] = x[first:seed + 1].mean()
-        out[seed + 1:] = _filter(x[seed + 1:], 1 - 1 / n, 1 / n, out[seed])
+        out[seed + 1:] = linear_filter(x[seed + 1:], 1 - 1 / n, 1 / n, out[seed])
     return out
 
 
@@ -120,7 +120,7 @@ def _ema(x: np.ndarray, k: float, seed_row: int, seed_from: int) -> np.ndarray:
         # Distances from the seed are averaged, so that a flat series stays flat.
         e = x[seed_from:seed_row + 1].mean()
         out[seed_row] = e
-        out[seed_row + 1:] = e + _filter(x[seed_row + 1:] - e, 1 - k, k, 0.0)
+        out[seed_row + 1:] = e + linear_filter(x[seed_row + 1:] - e, 1 - k, k, 0.0)
     return out
 
 
