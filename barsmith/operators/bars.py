@@ -133,3 +133,13 @@ def sample_bars(bars: DataFrame, n: int = 10, seed: int = 0, tickers: list[str]
         .limit(n)
         .drop("_h")
     )
+
+
+def ordered_slice(rows: DataFrame, order: list[str], n: int, last: bool = False) -> DataFrame:
+    """The first or ``last`` n rows by the columns ``order``, ascending; nulls come first.
+
+    Each partition passes on its own n rows only, so the table is never sorted.
+    """
+    if last:
+        rows = rows.orderBy(*(F.col(c).desc() for c in order)).limit(n)
+    return rows.orderBy(*order).limit(n)

@@ -160,3 +160,12 @@ def test_accumulation_is_append_stable(spark):
     long = by_ts(I.accumulation_volume(frame(spark, rows)), "ad", "obv")
     for a, b in zip(long[:150], short):
         assert a == pytest.approx(b)
+
+
+def test_first_and_last_rows_in_order(spark):
+    rows = spark.createDataFrame([(3, "c"), (None, "n"), (1, "b"), (1, "a"), (2, "d")], "x int, y string")
+    names = lambda df: [r.y for r in df.collect()]
+    assert names(B.ordered_slice(rows, ["x", "y"], 3)) == ["n", "a", "b"]
+    assert names(B.ordered_slice(rows, ["x", "y"], 2, last=True)) == ["d", "c"]
+    assert names(B.ordered_slice(rows, ["x", "y"], 9, last=True)) == ["n", "a", "b", "d", "c"]
+    assert names(B.ordered_slice(rows, ["x", "y"], 0, last=True)) == []
