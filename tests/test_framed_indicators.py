@@ -18,8 +18,9 @@ def _windows(df) -> int:
 
 
 def test_arrays_equal_windows(spark):
-    # Made-up bars: a walk with unknown volumes, a flat series and series shorter than most frames.
+    # Made-up bars: a walk with unknown volumes, one without any, a flat series and series shorter than most frames.
     rows = [(*bar[:-1], None if i % 7 == 3 else bar[-1]) for i, bar in enumerate(walk(120))]
+    rows += [(*bar[:-1], None) for bar in walk(40, "QUIET")]
     bars = frame(spark, rows + flat(40) + walk(12, "SHORT") + walk(1, "ONE")).repartition(3)
     native = bars
     for indicator in WINDOW_INDICATORS:
@@ -31,6 +32,7 @@ def test_arrays_equal_windows(spark):
         for column in framed.COLUMNS:
             x, y = row[column], got[at][column]
             assert (y is None) == (x is None) and (x is None or y == pytest.approx(x, rel=1e-12, abs=1e-12)), (at, column)
+            assert x != 0 or str(y) == str(x), (at, column)
 
 
 def test_indicators_add_no_windows_to_the_transformed_table(spark):
