@@ -14,9 +14,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barsmith.llm.word_ids import WordIds, release_memory
 
@@ -26,8 +29,12 @@ END_ID = 1
 SENTENCE_CUT, WORD_CUT = 4.0, 16.0
 # Without any sentence end for this long, a cut between tokens is allowed.
 LONGEST_UNCUT = 32
-# Tokens that are planned together; bounds the memory of a task.
+# Tokens that are planned together, and bytes of text that are encoded together
+# (a longer text alone); they bound the memory of a task.
 BLOCK_TOKENS = 1 << 20
+BLOCK_BYTES = 1 << 21
+# Words whose ids are remembered; rare words fill a larger table without saving time.
+MOST_WORDS = 400_000
 
 # Split pattern of the byte-level BPE vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,6 +42,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _FIRST, _UNEVEN = "\0", -1
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+_PIECES = pa.schema([(name, pa.binary() if name == "ids" else pa.int64()) for name in PIECE_SCHEMA.replace(",", "").split()[::2]])
 
 
 class Encoder:
@@ -43,7 +51,7 @@ class Encoder:
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-        self.words = WordIds(self._word)
+        self.words = WordIds(self._word, MOST_WORDS)
         self.ends_sentence = np.zeros(max(table.values()) + 1, dtype=bool)
         self.starts_word = np.zeros_like(self.ends_sentence)
         for token, i in table.items():
@@ -72,6 +80,18 @@ class Encoder:
         return self.bpe.encode_ordinary(word if first else " " + word)
 
 
+def text_runs(sizes: Sequence[int], most: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut a batch into runs of whole texts of at most ``most`` bytes, or of one longer text: (first, number)."""
+    first, total = 0, 0
+    for i, size in enumerate(sizes):
+        if i > first and total + size > most:
+            yield first, i - first
+            first, total = i, 0
+        total += size
+    if len(sizes):
+        yield first, len(sizes) - first
+
+
 def plan_cuts(cuts: list[int], penalties: list[float], window: int = WINDOW) -> list[int]:
     """Ends of the windows, a subset of ``cuts``, with the least padding plus penalties.
 
@@ -184,16 +204,20 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> DataFrame:
     with open(ranks_file, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         encoder = Encoder(ranks.value)
         stream = _Stream(encoder, window, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].astype("Int64"), encoder.ids(batch["text"])):
-                stream.add(None if doc_id is pd.NA else int(doc_id), ids)
-                if stream.size >= BLOCK_TOKENS:
-                    yield stream.flush(last=False)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+            for run in text_runs(sizes):
+                part = batch.slice(*run)
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.ids(part["text"].to_pylist())):
+                    stream.add(doc_id, ids)
+                    if stream.size >= BLOCK_TOKENS:
+                        yield pa.RecordBatch.from_pandas(stream.flush(last=False), _PIECES)
+                release_memory()
         if stream.size:
-            yield stream.flush(last=True)
+            yield pa.RecordBatch.from_pandas(stream.flush(last=True), _PIECES)
 
-    return docs.select("doc_id", "text").mapInPandas(packed, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(packed, PIECE_SCHEMA)

@@ -29,9 +29,9 @@ def release_memory() -> None:
 class WordIds(dict):
     """Word -> row of a flat id table; unknown words are encoded on first sight."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]]):
+    def __init__(self, encode: Callable[[str], Sequence[int]], most_words: int = MOST_WORDS):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most_words = encode, most_words
         self._ids = np.empty(1 << 16, dtype=np.int32)
         self._ends = np.zeros(1 << 14, dtype=np.int64)
 
@@ -65,7 +65,7 @@ class WordIds(dict):
         return np.split(ids, ends[last[:-1]]) if len(last) else []
 
     def _rows(self, words: Sequence[str]) -> np.ndarray:
-        if len(self) > MOST_WORDS:
+        if len(self) > self.most_words:
             self.clear()
         return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
 

@@ -136,6 +136,13 @@ def test_rest_of_a_stream_is_cut_at_powers_of_two():
     assert packing.powers_of_two(100, 111, 256) == [108, 110, 111]
 
 
+def test_texts_are_encoded_in_runs_of_bounded_size():
+    """However many rows a batch has, few bytes of text are split into words at once."""
+    assert list(packing.text_runs([4, 6, 1, 30, 2, 0, 8], 10)) == [(0, 2), (2, 1), (3, 1), (4, 3)]
+    assert list(packing.text_runs([], 10)) == []
+    assert list(packing.text_runs([0, 0], 10)) == [(0, 2)]
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
